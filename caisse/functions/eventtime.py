@@ -21,9 +21,6 @@ _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _ZONED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}.*([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
-# Full English weekday names, indexed by dayofweek() - 1 (Sunday first).
-WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
-
 
 def written_date(text: Column | str) -> Column:
     """Date written at the start of the text; null when it does not start with a valid date."""
@@ -55,7 +52,7 @@ def utc_hour_start(instant: Column | str) -> Column:
 
 def weekday_name(date: Column | str) -> Column:
     """Full English weekday name of a date."""
-    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(_col(date)))
+    return F.date_format(_col(date), "EEEE")
 
 
 def _col(c: Column | str) -> Column:

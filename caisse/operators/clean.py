@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from caisse.functions.eventtime import event_instant, utc_hour, weekday_name, written_date
 from caisse.functions.money import is_finite, round_half_up
-from caisse.operators.decode import run_time
+from caisse.operators.decode import DECODED_MESSAGES_SQL, run_time
 from caisse.schemas import DECODED_FIELDS, PAYLOAD_COLUMNS, names
 
 
@@ -139,3 +139,34 @@ def rejection_report(bronze: DataFrame) -> DataFrame:
         "row_count",
         F.when(F.col("_total") > 0, F.col("row_count") * 100.0 / F.col("_total")).alias("percent"),
     )
+
+
+# Reference SQL (DuckDB) pieces for event-time parsing: the written date and the UTC instant.
+WRITTEN_DATE_SQL = (
+    "CASE WHEN regexp_matches(\"timestamp\", '^[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(substr(\"timestamp\", 1, 10) AS DATE) END"
+)
+EVENT_INSTANT_SQL = (
+    "CASE WHEN regexp_matches(trim(\"timestamp\"), "
+    "'^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}.*([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$') "
+    "THEN timezone('UTC', TRY_CAST(trim(\"timestamp\") AS TIMESTAMPTZ)) "
+    "ELSE TRY_CAST(trim(\"timestamp\") AS TIMESTAMP) END"
+)
+ROUNDED_AMOUNT_SQL = "CAST(round(CAST(CAST(montant AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DOUBLE)"
+
+# Reference SQL (DuckDB) for clean sales without the two run-time columns.
+CLEAN_SALES_SQL = f"""
+SELECT vente_id, client_id, produit_id, "timestamp", quantite, {ROUNDED_AMOUNT_SQL} AS montant,
+       client_nom, produit_nom, categorie, pays, segment, kafka_timestamp, "partition", "offset",
+       CAST(dayofmonth(d) AS INTEGER) AS jour, CAST(year(d) AS INTEGER) AS annee,
+       CAST(month(d) AS INTEGER) AS mois, dayname(d) AS jour_semaine,
+       CAST(hour(inst) AS INTEGER) AS heure, inst AS event_time, d AS sale_date
+FROM (
+  SELECT *, {WRITTEN_DATE_SQL} AS d, {EVENT_INSTANT_SQL} AS inst
+  FROM decoded
+  WHERE vente_id IS NOT NULL AND montant IS NOT NULL AND isfinite(montant) AND montant > 0
+)
+"""
+
+# Prefix giving reference queries the CTEs ``decoded`` and ``clean``.
+WITH_CLEAN_SQL = f"WITH decoded AS ({DECODED_MESSAGES_SQL}), clean AS ({CLEAN_SALES_SQL})\n"

@@ -60,3 +60,41 @@ def run_time(at: dt.datetime | Column | None) -> Column:
     if at.tzinfo is None:
         at = at.replace(tzinfo=dt.timezone.utc)
     return F.lit(at).cast("timestamp")
+
+
+def _sql_int(key: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '$.{key}') IN ('UBIGINT', 'BIGINT') "
+        f"AND TRY_CAST(json_extract_string(j, '$.{key}') AS BIGINT) BETWEEN -2147483648 AND 2147483647 "
+        f"THEN CAST(json_extract_string(j, '$.{key}') AS INTEGER) END AS {key}"
+    )
+
+
+def _sql_text(key: str) -> str:
+    return f"json_extract_string(j, '$.{key}') AS \"{key}\""
+
+
+# Reference SQL (DuckDB) for decoded messages over the view sale_messages:
+# eleven typed payload fields plus broker time (UTC), partition and offset.
+DECODED_MESSAGES_SQL = f"""
+SELECT
+  {_sql_int('vente_id')},
+  {_sql_int('client_id')},
+  {_sql_int('produit_id')},
+  {_sql_text('timestamp')},
+  {_sql_int('quantite')},
+  CASE WHEN json_type(j, '$.montant') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+       THEN CAST(json_extract(j, '$.montant') AS DOUBLE) END AS montant,
+  {_sql_text('client_nom')},
+  {_sql_text('produit_nom')},
+  {_sql_text('categorie')},
+  {_sql_text('pays')},
+  {_sql_text('segment')},
+  timezone('UTC', "timestamp") AS kafka_timestamp,
+  "partition",
+  "offset"
+FROM (
+  SELECT *, CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS j
+  FROM (SELECT *, TRY(decode(value)) AS s FROM sale_messages)
+)
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caisse.functions.eventtime import written_date
 from caisse.functions.money import from_cents, mean_half_up, sum_cents
+from caisse.operators.clean import WITH_CLEAN_SQL
 from caisse.operators.decode import run_time
 
 
@@ -235,3 +236,118 @@ def _number_rows(small: DataFrame, order: list[Column], name: str) -> DataFrame:
 
     return small.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
+
+
+# Reference SQL (DuckDB) for the reports above, over the view sale_messages. Run-time
+# columns (processed_at) are left out: a second engine cannot reproduce a wall clock.
+_REV = "CAST(SUM(CAST(montant AS DECIMAL(18, 2))) AS DOUBLE)"
+_CENTS = "CAST(SUM(CAST(montant AS DECIMAL(18, 2))) * 100 AS HUGEINT)"
+_MEAN_HALF_UP = f"CAST((2 * {_CENTS} + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100.0"
+
+MONTHLY_SALES_SQL = WITH_CLEAN_SQL + f"""
+SELECT categorie, pays, mois, COUNT(*) AS nombre_ventes, {_REV} AS chiffre_affaires,
+       {_MEAN_HALF_UP} AS panier_moyen, COUNT(DISTINCT client_id) AS clients_uniques
+FROM clean GROUP BY categorie, pays, mois
+"""
+
+MONTHLY_SALES_BY_PRODUCT_SQL = WITH_CLEAN_SQL + f"""
+SELECT produit_nom, categorie, pays, mois, COUNT(*) AS nombre_ventes, {_REV} AS chiffre_affaires,
+       {_MEAN_HALF_UP} AS panier_moyen, COUNT(DISTINCT client_id) AS clients_uniques
+FROM clean GROUP BY produit_nom, categorie, pays, mois
+"""
+
+PRODUCT_SUMMARY_SQL = WITH_CLEAN_SQL + f"""
+SELECT produit_nom, categorie, COUNT(*) AS ventes_count, {_REV} AS revenue_total,
+       CASE WHEN COUNT(quantite) > 0 THEN
+         CAST((2 * SUM(quantite) * 100 + COUNT(quantite)) // (2 * COUNT(quantite)) AS DOUBLE) / 100.0
+       END AS quantite_moyenne
+FROM clean GROUP BY produit_nom, categorie
+ORDER BY revenue_total DESC, produit_nom ASC NULLS LAST, categorie ASC NULLS LAST
+"""
+
+HOURLY_SALES_SQL = WITH_CLEAN_SQL + f"""
+SELECT heure, COUNT(*) AS ventes_count, {_REV} AS revenue_total
+FROM clean GROUP BY heure ORDER BY heure ASC NULLS FIRST
+"""
+
+TOP_PRODUCTS_SQL = WITH_CLEAN_SQL + f"""
+SELECT produit_nom, categorie, {_REV} AS total_revenue, COUNT(*) AS sales_count,
+       {_REV} / COUNT(*) AS avg_price
+FROM clean GROUP BY produit_nom, categorie
+ORDER BY total_revenue DESC, produit_nom ASC NULLS LAST, categorie ASC NULLS LAST LIMIT 10
+"""
+
+COUNTRY_REPORT_SQL = WITH_CLEAN_SQL + f"""
+SELECT pays, {_REV} AS total_revenue, COUNT(*) AS sales_count, COUNT(DISTINCT client_id) AS unique_customers
+FROM clean GROUP BY pays ORDER BY total_revenue DESC, pays ASC NULLS LAST
+"""
+
+DAILY_SALES_SQL = WITH_CLEAN_SQL + f"""
+SELECT sale_date AS "date", {_REV} AS daily_revenue, COUNT(*) AS daily_sales
+FROM clean GROUP BY sale_date ORDER BY sale_date ASC NULLS FIRST
+"""
+
+SEGMENT_REPORT_SQL = WITH_CLEAN_SQL + f"""
+SELECT segment, COUNT(DISTINCT client_id) AS customer_count, {_REV} AS segment_revenue,
+       {_REV} / COUNT(*) AS avg_transaction_value
+FROM clean GROUP BY segment ORDER BY segment_revenue DESC, segment ASC NULLS LAST LIMIT 100
+"""
+
+CATEGORY_REVENUE_SQL = WITH_CLEAN_SQL + f"""
+SELECT categorie, {_REV} AS total_revenue
+FROM clean GROUP BY categorie ORDER BY total_revenue DESC, categorie ASC NULLS LAST
+"""
+
+OVERALL_STATISTICS_SQL = WITH_CLEAN_SQL + f"""
+SELECT {_REV} AS total_revenue, COUNT(*) AS total_sales, COUNT(DISTINCT produit_id) AS unique_products,
+       COUNT(DISTINCT client_id) AS unique_customers
+FROM clean
+"""
+
+COUNTRY_REVENUE_SQL = WITH_CLEAN_SQL + f"""
+SELECT pays, {_REV} AS total_revenue
+FROM clean GROUP BY pays ORDER BY total_revenue DESC, pays ASC NULLS LAST LIMIT 100
+"""
+
+CATEGORY_REVENUE_FROM_MONTHLY_SQL = WITH_CLEAN_SQL + f"""
+SELECT categorie, {_REV} AS total_revenue
+FROM clean WHERE categorie IS NOT NULL AND categorie <> ''
+GROUP BY categorie ORDER BY total_revenue DESC, categorie ASC
+"""
+
+PRODUCT_COUNTRY_TOTALS_SQL = WITH_CLEAN_SQL + f"""
+SELECT produit_nom, pays, {_REV} AS total_montant, CAST(SUM(quantite) AS BIGINT) AS total_quantite
+FROM clean GROUP BY produit_nom, pays
+"""
+
+PRODUCT_BY_SEGMENT_SQL = WITH_CLEAN_SQL + f"""
+SELECT produit_nom, segment, {_REV} AS total_revenue, COUNT(*) AS sales_count
+FROM clean GROUP BY produit_nom, segment
+"""
+
+WEEKDAY_SALES_SQL = WITH_CLEAN_SQL + f"""
+SELECT jour_semaine, COUNT(*) AS ventes_count, {_REV} AS revenue
+FROM clean GROUP BY jour_semaine
+"""
+
+CUSTOMER_VALUE_SQL = WITH_CLEAN_SQL + f"""
+SELECT client_id, {_REV} AS total_revenue, COUNT(*) AS sales_count,
+       MIN(kafka_timestamp) AS first_sale, MAX(kafka_timestamp) AS last_sale
+FROM clean GROUP BY client_id
+"""
+
+RANKED_PRODUCTS_SQL = WITH_CLEAN_SQL + f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total_montant DESC, produit_nom ASC NULLS LAST) AS INTEGER) AS rank,
+       produit_nom, total_montant
+FROM (SELECT produit_nom, {_REV} AS total_montant FROM clean GROUP BY produit_nom)
+ORDER BY total_montant DESC, produit_nom ASC NULLS LAST LIMIT 10
+"""
+
+REVENUE_SINCE_DAY_SQL = WITH_CLEAN_SQL + f"""
+SELECT produit_nom, pays, {_REV} AS total_montant, COUNT(*) AS sales_count
+FROM clean WHERE sale_date >= DATE '2025-12-01' GROUP BY produit_nom, pays
+"""
+
+COUNTRY_MONTH_SLICE_SQL = WITH_CLEAN_SQL + f"""
+SELECT pays, {_REV} AS total FROM clean WHERE mois = 12 GROUP BY pays
+"""
