@@ -10,7 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caisse.operators import metrics
+from caisse.operators import clean, customers, dedupe, encode, master_data, metrics, presentation, reconcile
+from caisse.operators import sketches, timeseries
 from caisse.sources import tables
 
 
@@ -88,3 +89,119 @@ def revenue_since_day(spark: SparkSession, folder: str, day: dt.date = dt.date(2
 
 def country_month_slice(spark: SparkSession, folder: str, month: int = 12) -> DataFrame:
     return metrics.slice_monthly(monthly_sales(spark, folder), month)
+
+
+def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.hourly_series(tables.clean(spark, folder))
+
+
+def hourly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.hourly_anomalies(hourly_series(spark, folder))
+
+
+def monthly_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.monthly_yoy(tables.clean(spark, folder))
+
+
+def monthly_product_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    return timeseries.monthly_product_ranks(tables.clean(spark, folder), 5)
+
+
+def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_monthly_customers(tables.clean(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_amount_quantiles(tables.clean(spark, folder))
+
+
+def heavy_hitter_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_customers(tables.clean(spark, folder), 0.01)
+
+
+def segment_share(spark: SparkSession, folder: str) -> DataFrame:
+    return presentation.share_of_total(segment_report(spark, folder), "segment_revenue")
+
+
+def category_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return presentation.category_bars(category_revenue(spark, folder), 50)
+
+
+def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return presentation.daily_bars(daily_sales(spark, folder), 10, 40)
+
+
+def hourly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return presentation.hourly_bars(hourly_sales(spark, folder), 50)
+
+
+def top5_product_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return presentation.top5_product_bars(product_summary(spark, folder), 5, 20, 50)
+
+
+def dashboard_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return presentation.dashboard_top_products(product_summary(spark, folder), 10)
+
+
+def preview_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return presentation.preview(tables.bronze(spark, folder), ["vente_id", "client_nom", "produit_nom", "montant", "pays"], 5)
+
+
+def customer_history(spark: SparkSession, folder: str, client_id: int = 10001) -> DataFrame:
+    return customers.purchase_history(tables.clean(spark, folder), client_id)
+
+
+def dedupe_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return dedupe.dedupe_rows(tables.clean(spark, folder))
+
+
+def dedupe_by_sale_id(spark: SparkSession, folder: str) -> DataFrame:
+    return dedupe.dedupe_by_sale_id(tables.clean(spark, folder))
+
+
+def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return master_data.orphan_sales(tables.clean(spark, folder), tables.customers(spark, folder))
+
+
+def customer_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return master_data.customer_attribute_drift(tables.clean(spark, folder), tables.customers(spark, folder))
+
+
+def product_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return master_data.product_attribute_drift(tables.clean(spark, folder), tables.products(spark, folder))
+
+
+def price_check(spark: SparkSession, folder: str) -> DataFrame:
+    return master_data.price_check(tables.clean(spark, folder), tables.products(spark, folder))
+
+
+def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return master_data.enrich_sales(
+        tables.clean(spark, folder), tables.customers(spark, folder), tables.products(spark, folder)
+    )
+
+
+def strict_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.strict_clean_sales(tables.bronze(spark, folder))
+
+
+def rejection_report(spark: SparkSession, folder: str) -> DataFrame:
+    return clean.rejection_report(tables.bronze(spark, folder))
+
+
+def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.clean(spark, folder)
+
+
+def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.decoded(spark, folder)
+
+
+def encode_sales_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return encode.encode_sales(tables.clean(spark, folder))
+
+
+def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    at = dt.datetime.now(dt.timezone.utc)
+    bronze = tables.bronze(spark, folder, at)
+    return reconcile.reconcile_revenue(bronze, metrics.monthly_sales(tables.clean(spark, folder, at), at))
