@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from caisse.operators import clean, customers, dedupe, encode, master_data, metrics, presentation, reconcile
-from caisse.operators import sketches, timeseries
+from caisse.operators import baskets, forecast, sketches, timeseries
 from caisse.sources import tables
 
 
@@ -205,3 +205,27 @@ def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
     at = dt.datetime.now(dt.timezone.utc)
     bronze = tables.bronze(spark, folder, at)
     return reconcile.reconcile_revenue(bronze, metrics.monthly_sales(tables.clean(spark, folder, at), at))
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_affinity(tables.clean(spark, folder))
+
+
+def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_product_sets(tables.clean(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_scores(tables.clean(spark, folder))
+
+
+def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_clusters(tables.clean(spark, folder))
+
+
+def segment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.segment_classifier(tables.clean(spark, folder), tables.customers(spark, folder))
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.sales_forecast(tables.clean(spark, folder))
