@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caisse.functions.eventtime import written_date
+from caisse.operators.clean import WITH_CLEAN_SQL
 
 BASKET = ["client_id", "sale_date"]
 
@@ -89,3 +90,37 @@ def frequent_product_sets(clean: DataFrame, min_share: float = 0.001, min_count:
         .unionByName(pair_counts.select(F.array("product_a", "product_b").alias("items"), "baskets"))
         .unionByName(triples.select(F.array("a", "b", "c").alias("items"), "baskets"))
     )
+
+
+# Reference SQL (DuckDB), brute force: pairs and triples by self-joins of each basket's items.
+_ITEMS_SQL = WITH_CLEAN_SQL + """, items AS (
+  SELECT DISTINCT client_id, sale_date, produit_id FROM clean
+  WHERE client_id IS NOT NULL AND produit_id IS NOT NULL AND sale_date IS NOT NULL
+)
+"""
+
+PRODUCT_AFFINITY_SQL = _ITEMS_SQL + """
+SELECT a.produit_id AS product_a, b.produit_id AS product_b, count(*) AS baskets
+FROM items a JOIN items b ON a.client_id = b.client_id AND a.sale_date = b.sale_date AND a.produit_id < b.produit_id
+GROUP BY 1, 2
+"""
+
+FREQUENT_PRODUCT_SETS_SQL = _ITEMS_SQL + """,
+s AS (SELECT greatest(2, CAST(ceil(0.001 * count(*)) AS BIGINT)) AS s
+      FROM (SELECT DISTINCT client_id, sale_date FROM items)),
+one AS (SELECT [produit_id] AS items, count(*) AS baskets FROM items GROUP BY produit_id),
+two AS (
+  SELECT [a.produit_id, b.produit_id] AS items, count(*) AS baskets
+  FROM items a JOIN items b ON a.client_id = b.client_id AND a.sale_date = b.sale_date AND a.produit_id < b.produit_id
+  GROUP BY a.produit_id, b.produit_id
+),
+three AS (
+  SELECT [a.produit_id, b.produit_id, c.produit_id] AS items, count(*) AS baskets
+  FROM items a
+  JOIN items b ON a.client_id = b.client_id AND a.sale_date = b.sale_date AND a.produit_id < b.produit_id
+  JOIN items c ON b.client_id = c.client_id AND b.sale_date = c.sale_date AND b.produit_id < c.produit_id
+  GROUP BY a.produit_id, b.produit_id, c.produit_id
+)
+SELECT items, baskets FROM (SELECT * FROM one UNION ALL SELECT * FROM two UNION ALL SELECT * FROM three), s
+WHERE baskets >= s.s
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from caisse.functions.eventtime import event_instant, utc_hour, weekday_name, written_date
 from caisse.functions.money import is_finite, round_half_up
-from caisse.operators.decode import DECODED_MESSAGES_SQL, run_time
+from caisse.operators.decode import DECODED_MESSAGES_SQL, DECODED_WITH_RAW_SQL, run_time
 from caisse.schemas import DECODED_FIELDS, PAYLOAD_COLUMNS, names
 
 
@@ -170,3 +170,54 @@ FROM (
 
 # Prefix giving reference queries the CTEs ``decoded`` and ``clean``.
 WITH_CLEAN_SQL = f"WITH decoded AS ({DECODED_MESSAGES_SQL}), clean AS ({CLEAN_SALES_SQL})\n"
+
+_PAYLOAD_LIST = ", ".join(f'"{c}"' for c in PAYLOAD_COLUMNS)
+
+STRICT_CLEAN_SALES_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL})
+SELECT vente_id, client_id, produit_id, "timestamp", quantite, {ROUNDED_AMOUNT_SQL} AS montant,
+       client_nom, produit_nom, categorie, pays, segment, kafka_timestamp, "partition", "offset",
+       {EVENT_INSTANT_SQL} AS event_time
+FROM decoded
+WHERE montant IS NOT NULL AND isfinite(montant) AND montant >= 0 AND client_id IS NOT NULL
+  AND quantite IS NOT NULL AND quantite > 0
+"""
+
+REJECTION_REPORT_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL}),
+flags AS (
+  SELECT montant < 0 AS negative_amount, montant IS NULL AS null_amount,
+         montant IS NOT NULL AND NOT isfinite(montant) AS non_finite_amount,
+         client_id IS NULL AS null_customer, quantite IS NULL OR quantite <= 0 AS non_positive_quantity
+  FROM decoded
+),
+counts AS (
+  SELECT COUNT(*) AS total,
+         count_if(coalesce(negative_amount, false)) AS negative_amount,
+         count_if(null_amount) AS null_amount,
+         count_if(coalesce(non_finite_amount, false)) AS non_finite_amount,
+         count_if(null_customer) AS null_customer,
+         count_if(non_positive_quantity) AS non_positive_quantity,
+         count_if(NOT (coalesce(negative_amount, false) OR null_amount OR coalesce(non_finite_amount, false)
+                       OR null_customer OR non_positive_quantity)) AS kept
+  FROM flags
+)
+SELECT rule, row_count, CASE WHEN total > 0 THEN row_count * 100.0 / total END AS percent
+FROM counts UNPIVOT (row_count FOR rule IN (negative_amount, null_amount, non_finite_amount, null_customer,
+                                            non_positive_quantity, kept))
+"""
+
+QUARANTINE_SQL = f"""
+WITH decoded AS ({DECODED_WITH_RAW_SQL})
+SELECT "partition", "offset", kafka_timestamp, raw_value, reason FROM (
+  SELECT *, CASE
+    WHEN vente_id IS NULL AND client_id IS NULL AND produit_id IS NULL AND "timestamp" IS NULL AND quantite IS NULL
+         AND montant IS NULL AND client_nom IS NULL AND produit_nom IS NULL AND categorie IS NULL AND pays IS NULL
+         AND segment IS NULL THEN 'unparseable'
+    WHEN vente_id IS NULL THEN 'null_sale_id'
+    WHEN montant IS NULL THEN 'null_amount'
+    WHEN NOT isfinite(montant) THEN 'non_finite_amount'
+    WHEN montant <= 0 THEN 'non_positive_amount' END AS reason
+  FROM decoded
+) WHERE reason IS NOT NULL
+"""

@@ -74,9 +74,8 @@ def _sql_text(key: str) -> str:
     return f"json_extract_string(j, '$.{key}') AS \"{key}\""
 
 
-# Reference SQL (DuckDB) for decoded messages over the view sale_messages:
-# eleven typed payload fields plus broker time (UTC), partition and offset.
-DECODED_MESSAGES_SQL = f"""
+def _decoded_sql(extra: str = "") -> str:
+    return f"""
 SELECT
   {_sql_int('vente_id')},
   {_sql_int('client_id')},
@@ -92,9 +91,17 @@ SELECT
   {_sql_text('segment')},
   timezone('UTC', "timestamp") AS kafka_timestamp,
   "partition",
-  "offset"
+  "offset"{extra}
 FROM (
   SELECT *, CASE WHEN json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS j
   FROM (SELECT *, TRY(decode(value)) AS s FROM sale_messages)
 )
 """
+
+
+# Reference SQL (DuckDB) for decoded messages over the view sale_messages:
+# eleven typed payload fields plus broker time (UTC), partition and offset.
+DECODED_MESSAGES_SQL = _decoded_sql()
+
+# The same, keeping the raw payload bytes as raw_value.
+DECODED_WITH_RAW_SQL = _decoded_sql(", value AS raw_value")

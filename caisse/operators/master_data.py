@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caisse.functions.money import cents, round_half_up
+from caisse.operators.clean import WITH_CLEAN_SQL
 
 
 def orphan_sales(clean: DataFrame, customers: DataFrame) -> DataFrame:
@@ -102,3 +103,45 @@ def enrich_sales(clean: DataFrame, customers: DataFrame, products: DataFrame) ->
             "customer_name", "customer_country", "customer_segment", "product_name", "product_category", "list_price",
         )
     )
+
+
+# Reference SQL (DuckDB) for the master-data checks, over sale_messages, customers and products.
+ORPHAN_SALES_SQL = WITH_CLEAN_SQL + """
+SELECT "partition", "offset", vente_id, client_id, client_nom, montant
+FROM clean WHERE client_id IS NOT NULL AND client_id NOT IN (SELECT id FROM customers WHERE id IS NOT NULL)
+"""
+
+
+def _drift_sql(id_col: str, master: str, pairs: dict[str, str]) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT s.{id_col}::BIGINT AS {id_col}, '{k}' AS attribute, s.{k} AS sent_value, m.{v} AS master_value, "
+        f"s.kafka_timestamp FROM clean s JOIN {master} m ON m.id = s.{id_col} "
+        f"WHERE s.{k} IS NOT NULL AND (m.{v} IS NULL OR s.{k} <> m.{v})"
+        for k, v in pairs.items()
+    )
+    return WITH_CLEAN_SQL + f"""
+SELECT {id_col}, attribute, sent_value, master_value, count(*) AS message_count,
+       min(kafka_timestamp) AS first_seen, max(kafka_timestamp) AS last_seen
+FROM ({parts}) GROUP BY ALL
+"""
+
+
+CUSTOMER_ATTRIBUTE_DRIFT_SQL = _drift_sql("client_id", "customers",
+                                          {"client_nom": "nom", "pays": "pays", "segment": "segment"})
+PRODUCT_ATTRIBUTE_DRIFT_SQL = _drift_sql("produit_id", "products", {"produit_nom": "nom", "categorie": "categorie"})
+
+PRICE_CHECK_SQL = WITH_CLEAN_SQL + """
+SELECT "partition", "offset", produit_id, quantite, prix, montant, expected_montant FROM (
+  SELECT s.*, p.prix,
+         CAST(round(CAST(CAST(s.quantite * p.prix AS VARCHAR) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS expected_montant
+  FROM clean s JOIN products p ON p.id = s.produit_id
+  WHERE p.prix IS NOT NULL AND s.quantite IS NOT NULL
+) WHERE abs(round(montant * 100) - round(expected_montant * 100)) >= 1
+"""
+
+ENRICH_SALES_SQL = WITH_CLEAN_SQL + """
+SELECT s."partition", s."offset", s.vente_id, s.client_id, s.produit_id, s.quantite, s.montant,
+       c.nom AS customer_name, c.pays AS customer_country, c.segment AS customer_segment,
+       p.nom AS product_name, p.categorie AS product_category, p.prix AS list_price
+FROM clean s LEFT JOIN customers c ON c.id = s.client_id LEFT JOIN products p ON p.id = s.produit_id
+"""

@@ -9,6 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caisse.operators.metrics import (
+    CATEGORY_REVENUE_SQL,
+    DAILY_SALES_SQL,
+    HOURLY_SALES_SQL,
+    PRODUCT_SUMMARY_SQL,
+    SEGMENT_REPORT_SQL,
+)
+
 
 def share_of_total(df: DataFrame, value: str, name: str = "share_percent") -> DataFrame:
     """Each row's percent of the column total; 0 for every row when the total is not positive."""
@@ -78,3 +86,52 @@ def dashboard_top_products(summary: DataFrame, k: int = 10) -> DataFrame:
 def preview(df: DataFrame, columns: list[str], n: int = 5) -> DataFrame:
     """A few rows of chosen columns (which rows is not fixed)."""
     return df.select(*columns).limit(n)
+
+
+# Reference SQL (DuckDB) for the displayed series, over sale_messages.
+_TRUNC = "CAST(trunc({x}) AS INTEGER)"
+
+SEGMENT_SHARE_SQL = f"""
+WITH seg AS ({SEGMENT_REPORT_SQL}), t AS (SELECT sum(segment_revenue) AS total FROM seg)
+SELECT segment, customer_count, segment_revenue, avg_transaction_value,
+       CASE WHEN total > 0 THEN segment_revenue * 100.0 / total ELSE 0.0 END AS share_percent
+FROM seg, t
+"""
+
+CATEGORY_BARS_SQL = f"""
+WITH c AS ({CATEGORY_REVENUE_SQL}), m AS (SELECT max(total_revenue) AS top FROM c)
+SELECT categorie, total_revenue,
+       CASE WHEN top > 0 THEN {_TRUNC.format(x="total_revenue * 50 / top")}
+            ELSE {_TRUNC.format(x="total_revenue")} END AS bar_length
+FROM c, m
+"""
+
+DAILY_BARS_SQL = f"""
+WITH d AS ({DAILY_SALES_SQL}), m AS (SELECT max(daily_revenue) AS top FROM d WHERE "date" IS NOT NULL)
+SELECT "date", daily_revenue, {_TRUNC.format(x="daily_revenue * 40 / top")} AS bar_length
+FROM d, m WHERE "date" IS NOT NULL AND top > 0 ORDER BY "date" LIMIT 10
+"""
+
+HOURLY_BARS_SQL = f"""
+WITH h AS ({HOURLY_SALES_SQL}), m AS (SELECT max(revenue_total) AS top FROM h)
+SELECT 'Hour ' || coalesce(CAST(heure AS VARCHAR), 'None') AS label, heure, revenue_total,
+       CASE WHEN top > 0 THEN {_TRUNC.format(x="revenue_total * 50 / top")}
+            ELSE {_TRUNC.format(x="revenue_total")} END AS bar_length
+FROM h, m
+"""
+
+DASHBOARD_TOP_PRODUCTS_SQL = f"""
+SELECT * FROM ({PRODUCT_SUMMARY_SQL})
+ORDER BY revenue_total DESC, produit_nom ASC NULLS LAST, categorie ASC NULLS LAST LIMIT 10
+"""
+
+TOP5_PRODUCT_BARS_SQL = f"""
+WITH t AS (
+  SELECT * FROM ({PRODUCT_SUMMARY_SQL})
+  ORDER BY revenue_total DESC, produit_nom ASC NULLS LAST, categorie ASC NULLS LAST LIMIT 5
+), m AS (SELECT max(revenue_total) AS top FROM t)
+SELECT substr(produit_nom, 1, 20) AS label, produit_nom, categorie, revenue_total,
+       CASE WHEN top > 0 THEN {_TRUNC.format(x="revenue_total * 50 / top")}
+            ELSE {_TRUNC.format(x="revenue_total")} END AS bar_length
+FROM t, m
+"""

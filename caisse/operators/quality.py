@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from caisse.operators.clean import WITH_CLEAN_SQL
+
 
 KEY_COLUMNS = ["vente_id", "client_id", "produit_id", "montant", "timestamp"]
 NUMERIC_TYPES = (T.IntegerType, T.DoubleType, T.FloatType, T.DecimalType)
@@ -165,3 +167,80 @@ def quality_report(layers: Mapping[str, DataFrame], key_columns: list[str] = KEY
         )
     )
 
+
+
+# Reference SQL (DuckDB) for the quality reports of bronze ('bronze') and clean rows ('silver').
+_LAYERS_SQL = WITH_CLEAN_SQL + """, layers AS (
+  SELECT 'bronze' AS layer, vente_id, client_id, produit_id, "timestamp", quantite, montant FROM decoded
+  UNION ALL
+  SELECT 'silver' AS layer, vente_id, client_id, produit_id, "timestamp", quantite, montant FROM clean
+)
+"""
+
+_CHECKED = ["vente_id", "client_id", "produit_id", "montant", "timestamp"]
+_PROFILED = ["vente_id", "client_id", "produit_id", "quantite", "montant"]
+
+_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT layer, '{c}' AS column_name, count(*) AS row_count, count_if(\"{c}\" IS NULL) AS null_count "
+    f"FROM layers GROUP BY layer" for c in _CHECKED
+)
+_STATS_SQL = " UNION ALL ".join(
+    f"SELECT layer, '{c}' AS column_name, count(\"{c}\") AS value_count, avg(\"{c}\"::DOUBLE) AS mean, "
+    f"stddev_samp(\"{c}\"::DOUBLE) AS stddev, min(\"{c}\"::DOUBLE) AS min, max(\"{c}\"::DOUBLE) AS max "
+    f"FROM layers GROUP BY layer" for c in _PROFILED
+)
+_OUTLIERS_SQL = " UNION ALL ".join(
+    f"SELECT l.layer, '{c}' AS column_name, count_if(l.\"{c}\"::DOUBLE < s.mean - 3 * s.stddev "
+    f"OR l.\"{c}\"::DOUBLE > s.mean + 3 * s.stddev) AS outlier_count, max(s.value_count) AS value_count "
+    f"FROM layers l JOIN stats s ON s.layer = l.layer AND s.column_name = '{c}' "
+    f"WHERE s.stddev IS NOT NULL AND NOT isnan(s.stddev) AND s.stddev > 0 GROUP BY l.layer" for c in _PROFILED
+)
+
+NULL_REPORT_SQL = _LAYERS_SQL + f"""
+SELECT layer, column_name, null_count, null_count * 100.0 / row_count AS null_percent,
+       CASE WHEN null_count = 0 THEN 'ok' WHEN null_count * 100.0 / row_count < 5 THEN 'warn' ELSE 'fail' END AS status
+FROM ({_NULLS_SQL})
+"""
+
+NUMERIC_PROFILE_SQL = _LAYERS_SQL + f"SELECT * FROM ({_STATS_SQL})"
+
+OUTLIER_REPORT_SQL = _LAYERS_SQL + f""", stats AS ({_STATS_SQL})
+SELECT layer, column_name, outlier_count, outlier_count * 100.0 / value_count AS outlier_percent
+FROM ({_OUTLIERS_SQL})
+"""
+
+QUALITY_REPORT_SQL = _LAYERS_SQL + f""", nulls AS ({_NULLS_SQL}), stats AS ({_STATS_SQL}),
+outliers AS ({_OUTLIERS_SQL}),
+counts AS (SELECT layer, count(*) AS row_count FROM layers GROUP BY layer),
+pairs AS (SELECT layer, column_name FROM nulls UNION SELECT layer, column_name FROM stats)
+SELECT p.layer, p.column_name, c.row_count, n.null_count, n.null_count * 100.0 / c.row_count AS null_percent,
+       CASE WHEN n.null_count IS NULL THEN NULL WHEN n.null_count = 0 THEN 'ok'
+            WHEN n.null_count * 100.0 / c.row_count < 5 THEN 'warn' ELSE 'fail' END AS status,
+       s.value_count, s.mean, s.stddev, s.min, s.max, o.outlier_count,
+       o.outlier_count * 100.0 / o.value_count AS outlier_percent
+FROM pairs p JOIN counts c USING (layer)
+LEFT JOIN nulls n USING (layer, column_name)
+LEFT JOIN stats s USING (layer, column_name)
+LEFT JOIN outliers o USING (layer, column_name)
+"""
+
+_BRONZE_TYPES = [("vente_id", "int"), ("client_id", "int"), ("produit_id", "int"), ("timestamp", "string"),
+                 ("quantite", "int"), ("montant", "double"), ("client_nom", "string"), ("produit_nom", "string"),
+                 ("categorie", "string"), ("pays", "string"), ("segment", "string"),
+                 ("kafka_timestamp", "timestamp"), ("partition", "int"), ("offset", "bigint"),
+                 ("date_ingestion", "timestamp")]
+_BRONZE_COLUMNS = _BRONZE_TYPES + [("jour", "date")]
+_SILVER_COLUMNS = _BRONZE_TYPES + [("jour", "int"), ("annee", "int"), ("mois", "int"), ("jour_semaine", "string"),
+                                   ("heure", "int"), ("processed_at", "timestamp")]
+_SCHEMA_ROWS = ", ".join(
+    [f"('bronze', {i + 1}, '{n}', '{t}')" for i, (n, t) in enumerate(_BRONZE_COLUMNS)]
+    + [f"('silver', {i + 1}, '{n}', '{t}')" for i, (n, t) in enumerate(_SILVER_COLUMNS)]
+)
+
+TABLE_SUMMARY_SQL = WITH_CLEAN_SQL + f""",
+counts AS (SELECT 'bronze' AS layer, count(*) AS row_count FROM decoded
+           UNION ALL SELECT 'silver', count(*) FROM clean),
+cols(layer, position, column_name, data_type) AS (VALUES {_SCHEMA_ROWS})
+SELECT cols.layer, CAST(position AS INTEGER) AS position, column_name, data_type, row_count
+FROM cols JOIN counts USING (layer) WHERE row_count > 0
+"""

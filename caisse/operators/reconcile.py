@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from caisse.functions.eventtime import written_date
 from caisse.functions.money import is_finite
+from caisse.operators.clean import WRITTEN_DATE_SQL
+from caisse.operators.decode import DECODED_MESSAGES_SQL
+from caisse.operators.metrics import MONTHLY_SALES_SQL
 
 
 def reconcile_revenue(bronze: DataFrame, monthly: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -31,3 +34,21 @@ def reconcile_revenue(bronze: DataFrame, monthly: DataFrame, tolerance: float =
     return joined.where(
         F.col("raw_revenue").isNull() | F.col("aggregated_revenue").isNull() | (F.abs(diff) >= F.lit(tolerance))
     ).withColumn("difference", diff)
+
+
+# Reference SQL (DuckDB): raw bronze revenue against the monthly aggregate, over sale_messages.
+RECONCILE_REVENUE_SQL = f"""
+WITH monthly AS ({MONTHLY_SALES_SQL}),
+decoded AS ({DECODED_MESSAGES_SQL}),
+raw AS (
+  SELECT categorie, pays, CAST(month({WRITTEN_DATE_SQL}) AS INTEGER) AS mois, sum(montant) AS raw_revenue
+  FROM decoded WHERE montant IS NOT NULL AND isfinite(montant) GROUP BY ALL
+)
+SELECT coalesce(r.categorie, m.categorie) AS categorie, coalesce(r.pays, m.pays) AS pays,
+       coalesce(r.mois, m.mois) AS mois, r.raw_revenue, m.chiffre_affaires AS aggregated_revenue,
+       r.raw_revenue - m.chiffre_affaires AS difference
+FROM raw r FULL OUTER JOIN monthly m
+  ON r.categorie IS NOT DISTINCT FROM m.categorie AND r.pays IS NOT DISTINCT FROM m.pays
+ AND r.mois IS NOT DISTINCT FROM m.mois
+WHERE r.raw_revenue IS NULL OR m.chiffre_affaires IS NULL OR abs(r.raw_revenue - m.chiffre_affaires) >= 0.005
+"""

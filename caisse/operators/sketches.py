@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caisse.functions.money import from_cents, sum_cents
+from caisse.operators.clean import WITH_CLEAN_SQL
 
 
 def approx_monthly_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -45,3 +46,10 @@ def heavy_hitter_customers(clean: DataFrame, share: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("estimated_count")
     )
     return counts.where(F.col("estimated_count") >= F.lit(share) * total)
+
+
+# Reference SQL (DuckDB) for the exact heavy-hitter counts, over sale_messages.
+HEAVY_HITTER_CUSTOMERS_SQL = WITH_CLEAN_SQL + """
+SELECT client_id, count(*) AS estimated_count FROM clean WHERE client_id IS NOT NULL GROUP BY client_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean)
+"""

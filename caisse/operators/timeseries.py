@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caisse.functions.eventtime import event_instant, utc_hour_start
 from caisse.functions.money import from_cents, sum_cents
+from caisse.operators.clean import WITH_CLEAN_SQL
 
 
 def hourly_series(clean: DataFrame) -> DataFrame:
@@ -88,3 +89,47 @@ def monthly_product_ranks(clean: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("annee", "mois", F.col("rank").cast("int").alias("rank"), "produit_nom", "revenue")
     )
+
+
+# Reference SQL (DuckDB) for the time series, over sale_messages.
+HOURLY_SERIES_SQL = WITH_CLEAN_SQL + """,
+h AS (
+  SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS ventes_count,
+         CAST(SUM(CAST(montant AS DECIMAL(18, 2))) AS DOUBLE) AS total_montant, SUM(quantite) AS total_quantite
+  FROM clean WHERE event_time IS NOT NULL GROUP BY 1
+),
+grid AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start FROM h)
+SELECT grid.hour_start, coalesce(h.ventes_count, 0) AS ventes_count, coalesce(h.total_montant, 0.0) AS total_montant,
+       CAST(coalesce(h.total_quantite, 0) AS BIGINT) AS total_quantite
+FROM grid LEFT JOIN h USING (hour_start)
+"""
+
+HOURLY_ANOMALIES_SQL = f"""
+WITH series AS ({HOURLY_SERIES_SQL}),
+st AS (SELECT avg(total_montant) AS mean, stddev_samp(total_montant) AS stddev FROM series)
+SELECT hour_start, total_montant, mean, stddev, (total_montant - mean) / stddev AS z
+FROM series, st
+WHERE stddev IS NOT NULL AND stddev > 0 AND abs(total_montant - mean) > 3 * stddev
+"""
+
+MONTHLY_YOY_SQL = WITH_CLEAN_SQL + """,
+m AS (
+  SELECT annee, mois, CAST(SUM(CAST(montant AS DECIMAL(18, 2))) AS DOUBLE) AS revenue, count(*) AS sales_count
+  FROM clean WHERE annee IS NOT NULL AND mois IS NOT NULL GROUP BY annee, mois
+)
+SELECT a.annee, a.mois, a.revenue, a.sales_count, b.revenue AS prior_year_revenue,
+       CASE WHEN b.revenue IS NOT NULL AND b.revenue <> 0 THEN (a.revenue - b.revenue) * 100.0 / b.revenue END
+         AS growth_percent
+FROM m a LEFT JOIN m b ON b.annee = a.annee - 1 AND b.mois = a.mois
+"""
+
+MONTHLY_PRODUCT_RANKS_SQL = WITH_CLEAN_SQL + """
+SELECT annee, mois, CAST(rank AS INTEGER) AS rank, produit_nom, revenue FROM (
+  SELECT annee, mois, produit_nom, revenue,
+         row_number() OVER (PARTITION BY annee, mois ORDER BY revenue DESC, produit_nom ASC NULLS LAST) AS rank
+  FROM (
+    SELECT annee, mois, produit_nom, CAST(SUM(CAST(montant AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+    FROM clean WHERE annee IS NOT NULL AND mois IS NOT NULL GROUP BY ALL
+  )
+) WHERE rank <= 5
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caisse.functions.eventtime import event_instant
+from caisse.operators.clean import EVENT_INSTANT_SQL
+from caisse.operators.decode import DECODED_MESSAGES_SQL
 from caisse.schemas import PAYLOAD_COLUMNS
 
 # Offsets per bucket when a partition's offsets are scanned in order.
@@ -86,9 +88,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     return with_end.join(pending, keys, "left").select(
         *keys,
         "end_offset",
-        F.when(F.col("end_offset").isNull(), F.lit(None).cast("long"))
-        .otherwise(F.coalesce(F.col("pending"), F.lit(0)))
-        .alias("pending"),
+        F.coalesce(F.col("pending"), F.lit(0)).cast("long").alias("pending"),
         (F.col("end_offset") - F.col("committed_offset")).alias("lag_offsets"),
     )
 
@@ -175,10 +175,15 @@ def late_arrivals(decoded: DataFrame, max_delay: dt.timedelta = dt.timedelta(hou
 EXPECTED_KEYS = PAYLOAD_COLUMNS
 
 
+# Bare non-finite number tokens (NaN, Infinity) that the payload decoder accepts
+# but Spark's key listing does not; they are read as 0 when listing keys.
+_NON_FINITE_TOKEN = r"([:\[,]\s*)[+-]?(NaN|Infinity|INF)(\s*[,}\]])"
+
+
 def payload_keys(value: Column | str = "value") -> Column:
     """Top-level keys of a JSON object payload; null when it is not a JSON object."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v.cast("string"))
+    return F.json_object_keys(F.regexp_replace(v.cast("string"), _NON_FINITE_TOKEN, "$10$3"))
 
 
 def key_drift_events(messages: DataFrame, expected: list[str] = EXPECTED_KEYS) -> DataFrame:
@@ -239,3 +244,98 @@ def committed_as_of(messages: DataFrame, commits: DataFrame, group_id: str, at:
         .drop("resume_offset")
         .dropDuplicates(["partition", "offset"])
     )
+
+
+# Reference SQL (DuckDB) for the topic checks, over the views sale_messages and consumer_commits.
+OFFSET_GAPS_SQL = """
+SELECT "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing_count
+FROM (
+  SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev
+  FROM (SELECT DISTINCT "partition", "offset" FROM sale_messages)
+) WHERE "offset" - prev > 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH c AS (
+  SELECT DISTINCT group_id, "partition", timezone('UTC', committed_at) AS committed_at, committed_offset
+  FROM consumer_commits
+),
+m AS (SELECT DISTINCT "partition", "offset", timezone('UTC', "timestamp") AS ts FROM sale_messages),
+e AS (
+  SELECT c.group_id, c."partition", c.committed_at, c.committed_offset,
+         max(m."offset") + 1 AS end_offset,
+         count(DISTINCT CASE WHEN m."offset" >= c.committed_offset THEN m."offset" END) AS pending
+  FROM c LEFT JOIN m ON m."partition" = c."partition" AND m.ts <= c.committed_at
+  GROUP BY ALL
+)
+SELECT group_id, "partition", committed_at, committed_offset, end_offset, pending,
+       end_offset - committed_offset AS lag_offsets
+FROM e
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+WITH r AS (
+  SELECT value, "partition", "offset", min(timezone('UTC', "timestamp")) AS t_min, max(timezone('UTC', "timestamp")) AS t_max
+  FROM sale_messages WHERE value IS NOT NULL AND octet_length(value) > 0 GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY t_min, "partition", "offset") AS rn,
+         count(*) OVER (PARTITION BY value) AS copies,
+         min(t_min) OVER (PARTITION BY value) AS first_seen, max(t_max) OVER (PARTITION BY value) AS last_seen
+  FROM r
+)
+SELECT value, copies, "partition" AS first_partition, "offset" AS first_offset, first_seen, last_seen
+FROM ranked WHERE rn = 1 AND copies >= 2
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL}),
+ev AS (SELECT DISTINCT "partition", "offset", {EVENT_INSTANT_SQL} AS event_time, kafka_timestamp FROM decoded)
+SELECT "partition", "offset", event_time, kafka_timestamp,
+       (epoch_us(kafka_timestamp) - epoch_us(event_time)) / 1e6 AS delay_seconds
+FROM ev WHERE event_time IS NOT NULL AND epoch_us(kafka_timestamp) - epoch_us(event_time) > 3600000000
+"""
+
+_EXPECTED_KEYS_SQL = "[" + ", ".join(f"'{k}'" for k in PAYLOAD_COLUMNS) + "]"
+
+SCHEMA_DRIFT_SQL = f"""
+WITH o AS (
+  SELECT timezone('UTC', "timestamp") AS ts, list_distinct(json_keys(s)) AS ks
+  FROM (SELECT *, TRY(decode(value)) AS s FROM sale_messages)
+  WHERE json_valid(s) AND json_type(s) = 'OBJECT'
+),
+events AS (
+  SELECT unnest(list_filter(ks, lambda k: NOT list_contains({_EXPECTED_KEYS_SQL}, k))) AS key_name, 'unexpected' AS kind, ts FROM o
+  UNION ALL
+  SELECT unnest(list_filter({_EXPECTED_KEYS_SQL}, lambda k: NOT list_contains(ks, k))) AS key_name, 'missing' AS kind, ts FROM o
+)
+SELECT key_name, kind, count(*) AS message_count, min(ts) AS first_seen, max(ts) AS last_seen
+FROM events GROUP BY key_name, kind
+"""
+
+READ_OFFSET_RANGE_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL}),
+b AS (SELECT "partition", min("offset") + 1000 AS lo FROM sale_messages GROUP BY "partition")
+SELECT decoded.* FROM decoded JOIN b USING ("partition") WHERE decoded."offset" >= b.lo
+"""
+
+RESUME_FROM_COMMITS_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL}),
+r AS (
+  SELECT "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS resume
+  FROM consumer_commits WHERE group_id = 'bronze-loader' GROUP BY "partition"
+)
+SELECT decoded.* FROM decoded LEFT JOIN r USING ("partition")
+WHERE r.resume IS NULL OR decoded."offset" >= r.resume
+"""
+
+BRONZE_AS_OF_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL}),
+r AS (
+  SELECT "partition", arg_max(committed_offset, (committed_at, committed_offset)) AS cutoff
+  FROM consumer_commits
+  WHERE group_id = 'bronze-loader' AND committed_at <= TIMESTAMPTZ '2025-06-30 23:59:59+00'
+  GROUP BY "partition"
+)
+SELECT DISTINCT decoded.* FROM decoded JOIN r USING ("partition") WHERE decoded."offset" < r.cutoff
+"""
