@@ -26,17 +26,27 @@ def payload_struct(value: Column | str = "value") -> Column:
     return F.from_json(v.cast("string"), PAYLOAD_SCHEMA)
 
 
-def decode_messages(envelope: DataFrame) -> DataFrame:
+def decode_messages(envelope: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Envelope rows -> the eleven payload fields plus broker time, partition and offset.
 
-    One output row per input row, repeats kept.
+    One output row per input row, repeats kept; ``keep_raw`` also keeps the
+    payload bytes as ``raw_value``.
+
+    The struct is expanded by a generator (``inline`` over a one-element
+    array) rather than by a projection. Catalyst substitutes projected
+    expressions into filters it pushes down, so a filter on decoded fields
+    would re-parse the JSON once per field reference, below any repartition;
+    a filter on generated columns stays above the generator, and each payload
+    is parsed exactly once.
     """
+    raw = [F.col("value").alias("raw_value")] if keep_raw else []
     return envelope.select(
-        payload_struct("value").alias("_p"),
+        F.inline_outer(F.array(payload_struct("value"))),
         F.col("timestamp").cast("timestamp").alias("kafka_timestamp"),
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),
-    ).select(*[F.col("_p")[c].alias(c) for c in PAYLOAD_COLUMNS], *LINEAGE)
+        *raw,
+    )
 
 
 def stamp_ingestion(decoded: DataFrame, ingested_at: dt.datetime | Column | None = None) -> DataFrame:

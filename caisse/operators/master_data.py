@@ -81,6 +81,16 @@ def price_check(clean: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Attach the list price to sale lines and set ``montant`` to quantity x price, rounded half up."""
+    p = products.select(F.col("id").cast("long").alias("_pid"), F.col("prix"))
+    return (
+        lines.join(p, F.col("produit_id").cast("long") == F.col("_pid"), "left")
+        .withColumn("montant", round_half_up(F.col("quantite") * F.col("prix")))
+        .drop("_pid")
+    )
+
+
 def enrich_sales(clean: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every clean sale with current customer and product attributes from the master lists."""
     c = customers.select(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from caisse.operators import metrics, quality
 from caisse.operators.clean import clean_sales
 from caisse.operators.decode import to_bronze
-from caisse.sources.sinks import read_table, write_counted, write_table
+from caisse.sources.sinks import publish_tables, read_table, write_counted, write_table
 
 BRONZE = "ventes_stream"
 CLEAN = "ventes_clean"
@@ -82,9 +82,12 @@ def run_silver(spark: SparkSession, root: str, fmt: str = "parquet", at: dt.date
     counts = {BRONZE: None}
     counts[CLEAN] = write_counted(clean_sales(bronze, at), table_location(root, CLEAN), fmt)
     stored = read_table(spark, table_location(root, CLEAN), fmt)
-    counts[MONTHLY] = write_counted(metrics.monthly_sales(stored, at), table_location(root, MONTHLY), fmt)
-    counts[PRODUCTS] = write_counted(metrics.product_summary(stored), table_location(root, PRODUCTS), fmt)
-    counts[HOURLY] = write_counted(metrics.hourly_sales(stored), table_location(root, HOURLY), fmt)
+    aggregates = {
+        MONTHLY: metrics.monthly_sales(stored, at),
+        PRODUCTS: metrics.product_summary(stored),
+        HOURLY: metrics.hourly_sales(stored),
+    }
+    counts.update(publish_tables(aggregates, {n: table_location(root, n) for n in aggregates}, fmt))
     layers = {"bronze": bronze, "silver": stored}
     report = quality.quality_report(layers)
     write_table(report, f"{root.rstrip('/')}/quality/quality_report", fmt)

@@ -133,17 +133,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decoded_with_raw(messages: DataFrame, at: dt.datetime) -> DataFrame:
-    from caisse.operators.decode import LINEAGE, payload_struct
-    from caisse.schemas import PAYLOAD_COLUMNS
-
-    parsed = messages.select(
-        payload_struct("value").alias("_p"),
-        F.col("value").alias("raw_value"),
-        F.col("timestamp").cast("timestamp").alias("kafka_timestamp"),
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("long").alias("offset"),
-    ).select(*[F.col("_p")[c].alias(c) for c in PAYLOAD_COLUMNS], *LINEAGE, "raw_value")
-    return stamp_ingestion(parsed, at)
+    return stamp_ingestion(decode_messages(messages, keep_raw=True), at)
 
 
 def _utc(t: dt.datetime) -> dt.datetime:

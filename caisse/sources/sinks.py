@@ -54,3 +54,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def publish_tables(tables: Mapping[str, DataFrame], paths: Mapping[str, str], fmt: str = "parquet") -> dict[str, int]:
+    """Replace each named table (and its schema) in turn; returns rows written per table.
+
+    Not atomic across tables: a failure part-way leaves the earlier tables replaced.
+    """
+    return {name: write_counted(df, paths[name], fmt) for name, df in tables.items()}

@@ -25,12 +25,21 @@ def read_messages(
     source: str,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Bounded read of the whole topic (every partition, earliest to latest).
 
     ``fmt="kafka"`` takes ``source`` as the topic name and passes ``options``
     (bootstrap servers and security settings) through; offsets that were
     deleted by retention are skipped rather than failing the read.
+
+    ``min_partitions``: decoding JSON is the costly step, and it runs in the
+    scan's tasks. When the input arrives in fewer splits than that (a topic
+    with few partitions, a file with one row group), the envelopes are spread
+    over ``min_partitions`` tasks first: Kafka's ``minPartitions`` splits
+    offset ranges; files are hash-partitioned on (partition, offset), which is
+    deterministic, so a lost task recomputes the same rows. Input that already
+    has enough splits is read as it is, with no shuffle.
     """
     if fmt == "kafka":
         reader = (
@@ -40,13 +49,18 @@ def read_messages(
             .option("endingOffsets", LATEST)
             .option("failOnDataLoss", "false")
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load()
     reader = spark.read.format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(source)
+    df = reader.load(source)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions, "partition", "offset")
+    return df
 
 
 def empty_messages(spark: SparkSession) -> DataFrame:
