@@ -83,7 +83,8 @@ def test_approximate_quantiles_within_rank_error(spark, sf001):
         for p, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
-            assert min(abs(r - p * n) for r in (lo, hi)) <= 0.01 * n + 1e-9 or lo <= p * n <= hi
+            # The nearest rank is at most half a position away: the best any single value can do.
+            assert min(abs(r - p * n) for r in (lo, hi)) <= max(0.01 * n, 0.5) + 1e-9 or lo <= p * n <= hi
 
 
 def test_heavy_hitters_are_exact(spark, sf001):
