@@ -13,11 +13,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caisse.functions.eventtime import written_date
-from caisse.schemas import PAYLOAD_COLUMNS, PAYLOAD_SCHEMA
+from caisse.schemas import PAYLOAD_SCHEMA
 
-LINEAGE = ["kafka_timestamp", "partition", "offset"]
 
 
 def payload_struct(value: Column | str = "value") -> Column:
@@ -26,7 +26,8 @@ def payload_struct(value: Column | str = "value") -> Column:
     return F.from_json(v.cast("string"), PAYLOAD_SCHEMA)
 
 
-def decode_messages(envelope: DataFrame, keep_raw: bool = False) -> DataFrame:
+def decode_messages(envelope: DataFrame, keep_raw: bool = False,
+                    extra_fields: list[tuple[str, T.DataType]] = ()) -> DataFrame:
     """Envelope rows -> the eleven payload fields plus broker time, partition and offset.
 
     One output row per input row, repeats kept; ``keep_raw`` also keeps the
@@ -40,8 +41,9 @@ def decode_messages(envelope: DataFrame, keep_raw: bool = False) -> DataFrame:
     is parsed exactly once.
     """
     raw = [F.col("value").alias("raw_value")] if keep_raw else []
+    schema = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(n, t, True) for n, t in extra_fields])
     return envelope.select(
-        F.inline_outer(F.array(payload_struct("value"))),
+        F.inline_outer(F.array(F.from_json(F.col("value").cast("string"), schema))),
         F.col("timestamp").cast("timestamp").alias("kafka_timestamp"),
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),

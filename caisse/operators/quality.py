@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caisse.operators.clean import WITH_CLEAN_SQL
+from caisse.session import checkpoint_root
 
 
 KEY_COLUMNS = ["vente_id", "client_id", "produit_id", "montant", "timestamp"]
@@ -92,6 +93,21 @@ def _status(pct):
     return F.when(pct == 0, F.lit("ok")).when(pct < 5, F.lit("warn")).otherwise(F.lit("fail"))
 
 
+def profiles(layers: Mapping[str, DataFrame], key_columns: list[str] = KEY_COLUMNS, limit: int = 5) -> DataFrame:
+    """The first pass over every layer, materialised once.
+
+    The result has one row per (layer, column); it is checkpointed so that the
+    reports built from it, and the outlier pass that joins it, do not scan the
+    layers again. Together with the outlier pass that is two scans per layer.
+    """
+    out = None
+    for layer, df in layers.items():
+        p = layer_profile(layer, df, key_columns, limit)
+        out = p if out is None else out.unionByName(p)
+    checkpoint_root(out.sparkSession)
+    return out.checkpoint()
+
+
 def null_report_from(profile: DataFrame) -> DataFrame:
     pct = F.col("null_count") * 100.0 / F.col("row_count")
     return profile.where("_in_nulls").select(
@@ -149,10 +165,7 @@ def outlier_report_from(profile: DataFrame, layers: Mapping[str, DataFrame], k:
 
 def quality_report(layers: Mapping[str, DataFrame], key_columns: list[str] = KEY_COLUMNS, k: float = 3.0) -> DataFrame:
     """Null, range and outlier figures per (layer, column) in one table: two passes per layer."""
-    profile = None
-    for layer, df in layers.items():
-        p = layer_profile(layer, df, key_columns)
-        profile = p if profile is None else profile.unionByName(p)
+    profile = profiles(layers, key_columns)
     nulls = null_report_from(profile)
     stats = numeric_profile_from(profile)
     outliers = outlier_report_from(profile, layers, k)

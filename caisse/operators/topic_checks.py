@@ -189,7 +189,11 @@ def payload_keys(value: Column | str = "value") -> Column:
 def key_drift_events(messages: DataFrame, expected: list[str] = EXPECTED_KEYS) -> DataFrame:
     """One row per (message, key, kind) where a key is unexpected or an expected key is missing."""
     exp = F.array(*[F.lit(k) for k in expected])
-    keyed = messages.select("timestamp", payload_keys("value").alias("_keys")).where(F.col("_keys").isNotNull())
+    # Keys come out of a generator so that the filter and both set differences
+    # below read one computed column instead of listing the keys three times.
+    keyed = messages.select(
+        "timestamp", F.inline(F.array(F.struct(payload_keys("value").alias("_keys"))))
+    ).where(F.col("_keys").isNotNull())
     drift = F.concat(
         F.transform(F.array_except("_keys", exp), lambda k: F.struct(k.alias("key_name"), F.lit("unexpected").alias("kind"))),
         F.transform(F.array_except(exp, "_keys"), lambda k: F.struct(k.alias("key_name"), F.lit("missing").alias("kind"))),

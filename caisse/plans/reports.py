@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from caisse.operators import clean, customers, dedupe, encode, master_data, metrics, presentation, reconcile
-from caisse.operators import baskets, forecast, sketches, timeseries
+from caisse.operators import baskets, forecast, refunds_channels, sketches, timeseries
 from caisse.sources import tables
 
 
@@ -229,3 +229,11 @@ def segment_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.sales_forecast(tables.clean(spark, folder))
+
+
+def refund_report(spark: SparkSession, folder: str) -> DataFrame:
+    return refunds_channels.refund_report(tables.bronze(spark, folder))
+
+
+def channel_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return refunds_channels.channel_sales(tables.messages(spark, folder))

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from caisse.operators import quality, topic_checks
+from caisse.operators.clean import clean_sales
+from caisse.session import checkpoint_root
 from caisse.operators.decode import decode_messages
 from caisse.sources import tables
 from caisse.sources.topic import EARLIEST, LATEST, read_offset_range as offset_range
@@ -53,10 +55,14 @@ def bronze_as_of(spark: SparkSession, folder: str,
 
 
 def _layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    at = dt.datetime.now(dt.timezone.utc)
-    bronze = tables.bronze(spark, folder, at)
-    from caisse.operators.clean import clean_sales
+    """Bronze rows and clean sales, as the silver job sees them.
 
+    Bronze is materialised once (in the job it is a stored table), so the
+    reports parse each payload once and scan the stored rows instead.
+    """
+    at = dt.datetime.now(dt.timezone.utc)
+    checkpoint_root(spark)
+    bronze = tables.bronze(spark, folder, at).checkpoint()
     return {"bronze": bronze, "silver": clean_sales(bronze, at)}
 
 
@@ -65,11 +71,7 @@ def table_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _profile(layers: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for name, df in layers.items():
-        p = quality.layer_profile(name, df)
-        out = p if out is None else out.unionByName(p)
-    return out
+    return quality.profiles(layers)
 
 
 def null_report(spark: SparkSession, folder: str) -> DataFrame:
