@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from caisse.operators import metrics, quality
 from caisse.operators.clean import clean_sales
 from caisse.operators.decode import to_bronze
-from caisse.sources.sinks import publish_tables, read_table, write_counted, write_table
+from caisse.sources.sinks import read_table, run_concurrently, write_counted, write_table
 
 BRONZE = "ventes_stream"
 CLEAN = "ventes_clean"
@@ -87,23 +87,30 @@ def run_silver(spark: SparkSession, root: str, fmt: str = "parquet", at: dt.date
         PRODUCTS: metrics.product_summary(stored),
         HOURLY: metrics.hourly_sales(stored),
     }
-    counts.update(publish_tables(aggregates, {n: table_location(root, n) for n in aggregates}, fmt))
+    paths = {n: table_location(root, n) for n in aggregates}
     layers = {"bronze": bronze, "silver": stored}
-    report = quality.quality_report(layers)
-    write_table(report, f"{root.rstrip('/')}/quality/quality_report", fmt)
+    quality_path = f"{root.rstrip('/')}/quality/quality_report"
+    # The three aggregates and the quality report read the stored clean table
+    # independently, so they run as concurrent jobs.
+    actions = {n: (lambda n=n: write_counted(aggregates[n], paths[n], fmt)) for n in aggregates}
+    actions["quality"] = lambda: write_table(quality.quality_report(layers), quality_path, fmt)
+    done = run_concurrently(actions)
+    counts.update({n: done[n] for n in aggregates})
     verification = verify_tables(spark, {n: table_location(root, n) for n in TABLE_DIRS}, fmt)
     return {"counts": counts, "verification": verification, "clean": stored}
 
 
 def verify_tables(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet") -> DataFrame:
     """Read each table back: whether it is readable and its row count; a failure does not stop the check."""
-    rows = []
-    for name, path in paths.items():
+
+    def check(path: str):
         try:
-            n = read_table(spark, path, fmt).count()
-            rows.append((name, True, int(n)))
+            return True, int(read_table(spark, path, fmt).count())
         except Exception:  # an unreadable table is a result of the check, not an error
-            rows.append((name, False, None))
+            return False, None
+
+    results = run_concurrently({name: (lambda p=path: check(p)) for name, path in paths.items()})
+    rows = [(name, *results[name]) for name in paths]
     return spark.createDataFrame(rows, "table_name string, readable boolean, row_count long")
 
 

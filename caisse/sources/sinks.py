@@ -56,9 +56,23 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def publish_tables(tables: Mapping[str, DataFrame], paths: Mapping[str, str], fmt: str = "parquet") -> dict[str, int]:
-    """Replace each named table (and its schema) in turn; returns rows written per table.
-
-    Not atomic across tables: a failure part-way leaves the earlier tables replaced.
+def publish_tables(tables: Mapping[str, DataFrame], paths: Mapping[str, str], fmt: str = "parquet",
+                   concurrent_jobs: int = 4) -> dict[str, int]:
+    """Replace each named table (and its schema); returns rows written per table.
+
+    The writes are independent Spark jobs, submitted from up to
+    ``concurrent_jobs`` driver threads so that they share the cluster instead
+    of waiting for each other. Not atomic across tables: a failure part-way
+    leaves the tables already written replaced.
     """
-    return {name: write_counted(df, paths[name], fmt) for name, df in tables.items()}
+    return run_concurrently({name: (lambda n=name: write_counted(tables[n], paths[n], fmt)) for name in tables},
+                            concurrent_jobs)
+
+
+def run_concurrently(actions: Mapping[str, object], concurrent_jobs: int = 4) -> dict:
+    """Run independent Spark actions from a few driver threads; re-raises the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        futures = {name: pool.submit(action) for name, action in actions.items()}
+        return {name: f.result() for name, f in futures.items()}
