@@ -12,6 +12,8 @@ basket is truncated.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +66,23 @@ def frequent_product_sets(clean: DataFrame, min_share: float = 0.001, min_count:
     when all three of their pairs are frequent; candidate triples are then
     counted against the baskets that hold their first pair.
     """
-    items = basket_items(clean)
-    total = items.select(F.countDistinct(*BASKET)).scalar()
-    s = F.greatest(F.lit(min_count).cast("long"), F.ceil(total * F.lit(min_share)).cast("long"))
+    from caisse.session import checkpoint_root
+
+    checkpoint_root(clean.sparkSession)
+    # Basket items feed every level; materialise them once (one row per basket
+    # and product) so the levels do not each re-read and re-parse the sales.
+    items = basket_items(clean).checkpoint()
+    total = items.select(F.countDistinct(*BASKET)).first()[0]
+    s = F.lit(max(min_count, math.ceil(total * min_share))).cast("long")
     singles = items.groupBy("produit_id").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= s)
     frequent_items = items.join(singles.select("produit_id"), "produit_id", "left_semi")
     pairs_in_baskets = basket_pairs(frequent_items, chunk)
-    pair_counts = pairs_in_baskets.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")).where(
-        F.col("baskets") >= s
+    # Frequent pairs are few (each needs s baskets); checkpointed, they are
+    # read by the candidate generation and the final union without recomputation.
+    pair_counts = (
+        pairs_in_baskets.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+        .where(F.col("baskets") >= s)
+        .checkpoint()
     )
     fp = pair_counts.select("product_a", "product_b")
     first = fp.select(F.col("product_a").alias("a"), F.col("product_b").alias("b"))
