@@ -221,3 +221,15 @@ SELECT "partition", "offset", kafka_timestamp, raw_value, reason FROM (
   FROM decoded
 ) WHERE reason IS NOT NULL
 """
+
+# Reference SQL (DuckDB) for clean sales and bronze rows, without their run-time columns.
+CLEAN_SALES_COLUMNS_SQL = WITH_CLEAN_SQL + """
+SELECT vente_id, client_id, produit_id, "timestamp", quantite, montant, client_nom, produit_nom, categorie, pays,
+       segment, kafka_timestamp, "partition", "offset", jour, annee, mois, jour_semaine, heure
+FROM clean
+"""
+
+BRONZE_ROWS_SQL = f"""
+WITH decoded AS ({DECODED_MESSAGES_SQL})
+SELECT *, {WRITTEN_DATE_SQL} AS jour FROM decoded
+"""

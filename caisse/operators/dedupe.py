@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caisse.operators.clean import WITH_CLEAN_SQL
+
 
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Rows equal in every column (nulls equal) appear once."""
@@ -33,3 +35,13 @@ def dedupe_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
 def dedupe_by_sale_id(clean: DataFrame) -> DataFrame:
     """One clean sale per vente_id: the earliest by broker time, then partition, then offset."""
     return dedupe_by_key(clean, ["vente_id"], ["kafka_timestamp", "partition", "offset"])
+
+
+# Reference SQL (DuckDB) for the sale-id survivor, without run-time columns.
+DEDUPE_BY_SALE_ID_SQL = WITH_CLEAN_SQL + """
+SELECT vente_id, client_id, produit_id, "timestamp", quantite, montant, client_nom, produit_nom, categorie, pays,
+       segment, kafka_timestamp, "partition", "offset", jour, annee, mois, jour_semaine, heure
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY vente_id ORDER BY kafka_timestamp, "partition", "offset") AS rn FROM clean
+) WHERE rn = 1
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caisse.operators import metrics
-from caisse.operators.clean import clean_sales
+from caisse.operators.clean import BRONZE_ROWS_SQL, CLEAN_SALES_COLUMNS_SQL, clean_sales
 from caisse.operators.decode import to_bronze
 from caisse.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, CLEAN_FIELDS, CLEAN_SCHEMA, MONTHLY_SCHEMA, names
 from caisse.session import scratch_dir
@@ -172,3 +172,9 @@ def read_monthly_table(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
 def _utc(t: dt.datetime) -> dt.datetime:
     return t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+
+
+# Reference SQL (DuckDB) for the stored tables after runs covering the whole topic,
+# without run-time columns: one row per message identity.
+APPENDED_BRONZE_SQL = f"SELECT DISTINCT * FROM ({BRONZE_ROWS_SQL})"
+UPSERTED_CLEAN_SQL = f"SELECT DISTINCT * FROM ({CLEAN_SALES_COLUMNS_SQL})"

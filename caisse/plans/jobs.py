@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caisse.operators import metrics, quality
-from caisse.operators.clean import clean_sales
+from caisse.operators.clean import WITH_CLEAN_SQL, clean_sales
 from caisse.operators.decode import to_bronze
 from caisse.sources.sinks import read_table, run_concurrently, write_counted, write_table
 
@@ -174,3 +174,41 @@ def dashboard_export(spark: SparkSession, root: str, out: str, fmt: str = "parqu
         rows.append((name, n))
     return spark.createDataFrame(rows, "feed string, record_count long")
 
+
+
+# Reference SQL (DuckDB) for the counts a run reports, over sale_messages.
+_GROUP_COUNTS_SQL = WITH_CLEAN_SQL + """,
+n AS (
+  SELECT (SELECT count(*) FROM decoded) AS bronze, (SELECT count(*) FROM clean) AS silver,
+         (SELECT count(*) FROM (SELECT DISTINCT categorie, pays, mois FROM clean)) AS aggregated,
+         (SELECT count(*) FROM (SELECT DISTINCT produit_nom, categorie FROM clean)) AS top_products,
+         (SELECT count(*) FROM (SELECT DISTINCT heure FROM clean)) AS hourly
+)
+"""
+
+LAYER_COUNTS_SQL = _GROUP_COUNTS_SQL + """
+SELECT 'bronze' AS metric, bronze AS row_count FROM n UNION ALL SELECT 'silver', silver FROM n
+UNION ALL SELECT 'aggregated', aggregated FROM n UNION ALL SELECT 'top_products', top_products FROM n
+UNION ALL SELECT 'hourly', hourly FROM n UNION ALL SELECT 'removed', bronze - silver FROM n
+"""
+
+VERIFY_TABLES_SQL = _GROUP_COUNTS_SQL + """
+SELECT 'ventes_stream' AS table_name, true AS readable, bronze AS row_count FROM n
+UNION ALL SELECT 'ventes_clean', true, silver FROM n UNION ALL SELECT 'ventes_aggreges', true, aggregated FROM n
+UNION ALL SELECT 'top_produits', true, top_products FROM n UNION ALL SELECT 'hourly_sales', true, hourly FROM n
+"""
+
+BRONZE_READBACK_SQL = "SELECT count(*) AS rows_written, count(*) AS rows_read, true AS matches FROM sale_messages"
+
+DASHBOARD_EXPORT_SQL = _GROUP_COUNTS_SQL + """,
+g AS (
+  SELECT (SELECT count(DISTINCT pays) + max(CASE WHEN pays IS NULL THEN 1 ELSE 0 END) FROM clean) AS countries,
+         (SELECT count(*) FROM (SELECT DISTINCT segment FROM clean)) AS segments
+)
+SELECT 'aggregated_sales' AS feed, least(aggregated, 100) AS record_count FROM n
+UNION ALL SELECT 'top_products', least(top_products, 100) FROM n
+UNION ALL SELECT 'hourly_sales', least(hourly, 100) FROM n
+UNION ALL SELECT 'overall_statistics', 1
+UNION ALL SELECT 'revenue_by_country', least(countries, 100) FROM g
+UNION ALL SELECT 'customer_segmentation', least(segments, 100) FROM g
+"""
