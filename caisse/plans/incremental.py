@@ -24,7 +24,7 @@ from caisse.operators.clean import BRONZE_ROWS_SQL, CLEAN_SALES_COLUMNS_SQL, cle
 from caisse.operators.decode import to_bronze
 from caisse.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, CLEAN_FIELDS, CLEAN_SCHEMA, MONTHLY_SCHEMA, names
 from caisse.session import scratch_dir
-from caisse.sources.sinks import path_exists, read_table, remove_own_folder, write_counted, write_table
+from caisse.sources.sinks import read_table, remove_own_folder, try_read_table, write_counted, write_table
 
 # Offsets per storage partition of the clean table (about one well-sized file group each).
 OFFSET_BUCKET = 1 << 20
@@ -46,8 +46,9 @@ def append_bronze(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     rows = to_bronze(batch, at).dropDuplicates(IDENTITY)
-    if path_exists(spark, path):
-        stored = read_table(spark, path, fmt).select("jour", *IDENTITY)
+    existing = try_read_table(spark, path, fmt)
+    if existing is not None:
+        stored = existing.select("jour", *IDENTITY)
         cond = [rows["jour"].eqNullSafe(stored["jour"])] + [rows[c] == stored[c] for c in IDENTITY]
         rows = rows.join(stored, cond, "left_anti")
     return write_counted(rows.select(*names(BRONZE_FIELDS)), path, fmt, mode="append", partition_by=("jour",))
@@ -55,9 +56,10 @@ def append_bronze(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "
 
 def read_bronze_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The day-partitioned bronze table with its columns in stored order."""
-    if not path_exists(spark, path):
+    existing = try_read_table(spark, path, fmt)
+    if existing is None:
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    return read_table(spark, path, fmt).select(*names(BRONZE_FIELDS))
+    return existing.select(*names(BRONZE_FIELDS))
 
 
 def _bucket(offset: Column, bucket: int) -> Column:
@@ -81,19 +83,23 @@ def upsert_clean(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "p
     if fmt == "delta":
         _delta_merge(spark, incoming, path)
         return
-    if not path_exists(spark, path):
+    stored = try_read_table(spark, path, fmt)
+    if stored is None:
         write_table(incoming, path, fmt, "overwrite", ("partition", "offset_bucket"))
         return
     touched = incoming.select("partition", "offset_bucket").distinct()
-    stored = read_table(spark, path, fmt)
     kept = stored.join(touched, ["partition", "offset_bucket"], "left_semi").join(
         incoming.select(*IDENTITY), IDENTITY, "left_anti"
     )
     merged = kept.select(*incoming.columns).unionByName(incoming)
     staging = scratch_dir(spark, "clean-merge")
     write_table(merged, staging, fmt, "overwrite", ("partition", "offset_bucket"))
+    staged = try_read_table(spark, staging, fmt)
+    if staged is None:  # an empty batch touches no storage partition
+        remove_own_folder(spark, staging)
+        return
     (
-        read_table(spark, staging, fmt)
+        staged
         .select(*incoming.columns)
         .write.format(fmt)
         .mode("overwrite")
@@ -121,9 +127,10 @@ def _delta_merge(spark: SparkSession, incoming: DataFrame, path: str) -> None:
 
 
 def read_clean_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    if not path_exists(spark, path):
+    existing = try_read_table(spark, path, fmt)
+    if existing is None:
         return spark.createDataFrame([], CLEAN_SCHEMA)
-    return read_table(spark, path, fmt).select(*names(CLEAN_FIELDS))
+    return existing.select(*names(CLEAN_FIELDS))
 
 
 MONTHLY_KEYS = ["categorie", "pays", "mois"]
@@ -141,7 +148,9 @@ def refresh_monthly(spark: SparkSession, all_clean: DataFrame, new_clean: DataFr
     touched = new_clean.select(*MONTHLY_KEYS).distinct()
     null_safe = [all_clean[k].eqNullSafe(touched[k]) for k in MONTHLY_KEYS]
     recomputed = metrics.monthly_sales(all_clean.join(touched, null_safe, "left_semi"), at)
-    stored = read_table(spark, path, fmt)
+    stored = try_read_table(spark, path, fmt)
+    if stored is None:
+        stored = spark.createDataFrame([], MONTHLY_SCHEMA)
     months = touched.select("mois").distinct()
     stored_in_months = stored.join(months, stored["mois"].eqNullSafe(months["mois"]), "left_semi")
     untouched = stored_in_months.join(
@@ -150,8 +159,12 @@ def refresh_monthly(spark: SparkSession, all_clean: DataFrame, new_clean: DataFr
     merged = untouched.select(*names_monthly()).unionByName(recomputed.select(*names_monthly()))
     staging = scratch_dir(spark, "monthly-refresh")
     write_table(merged, staging, fmt, "overwrite", ("mois",))
+    staged = try_read_table(spark, staging, fmt)
+    if staged is None:  # no new sales: nothing to refresh
+        remove_own_folder(spark, staging)
+        return
     (
-        read_table(spark, staging, fmt)
+        staged
         .select(*names_monthly())
         .write.format(fmt)
         .mode("overwrite")
@@ -167,7 +180,10 @@ def names_monthly() -> list[str]:
 
 
 def read_monthly_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read_table(spark, path, fmt).select(*names_monthly())
+    existing = try_read_table(spark, path, fmt)
+    if existing is None:
+        return spark.createDataFrame([], MONTHLY_SCHEMA)
+    return existing.select(*names_monthly())
 
 
 def _utc(t: dt.datetime) -> dt.datetime:

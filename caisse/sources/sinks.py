@@ -40,6 +40,22 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return spark.read.format(fmt).load(path)
 
 
+def try_read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None when it is missing or holds no data files yet.
+
+    A partitioned write of an empty DataFrame leaves a folder with no data
+    files, from which no schema can be read; such a table is treated as absent.
+    """
+    if not path_exists(spark, path):
+        return None
+    try:
+        return read_table(spark, path, fmt)
+    except Exception as error:  # only the "no data files" case is absorbed
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
