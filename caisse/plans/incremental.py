@@ -24,7 +24,7 @@ from caisse.operators.clean import BRONZE_ROWS_SQL, CLEAN_SALES_COLUMNS_SQL, cle
 from caisse.operators.decode import to_bronze
 from caisse.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, CLEAN_FIELDS, CLEAN_SCHEMA, MONTHLY_SCHEMA, names
 from caisse.session import scratch_dir
-from caisse.sources.sinks import read_table, remove_own_folder, try_read_table, write_counted, write_table
+from caisse.sources.sinks import remove_own_folder, try_read_table, write_counted, write_table
 
 # Offsets per storage partition of the clean table (about one well-sized file group each).
 OFFSET_BUCKET = 1 << 20

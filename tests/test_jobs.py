@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from caisse.operators import metrics
 from caisse.operators.clean import clean_sales

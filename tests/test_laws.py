@@ -6,7 +6,6 @@ import math
 from pyspark.sql import functions as F
 
 from caisse.operators import decode, metrics
-from caisse.operators.clean import clean_sales
 from caisse.plans import reports
 from caisse.sources import tables
 
