@@ -53,7 +53,7 @@ def offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     )
 
 
-def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+def consumer_lag(commits: DataFrame, messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     """How far each distinct commit was behind its partition's end at commit time."""
     c = commits.select("group_id", "partition", "committed_at", "committed_offset").distinct()
     ends = end_offsets_at(messages, c.select("partition", "committed_at").distinct(), "committed_at")
@@ -64,15 +64,15 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
         "group_id", "partition", "committed_at", "committed_offset", "end_offset",
         F.explode(
             F.sequence(
-                F.floor(F.col("committed_offset") / OFFSET_BUCKET),
-                F.floor((F.col("end_offset") - 1) / OFFSET_BUCKET),
+                F.floor(F.col("committed_offset") / F.lit(bucket)),
+                F.floor((F.col("end_offset") - 1) / F.lit(bucket)),
             )
         ).alias("_b"),
     )
     present = (
         messages.select("partition", "offset", "timestamp")
         .groupBy("partition", "offset").agg(F.min("timestamp").alias("timestamp"))
-        .withColumn("_b", F.floor(F.col("offset") / OFFSET_BUCKET))
+        .withColumn("_b", F.floor(F.col("offset") / F.lit(bucket)))
     )
     pending = (
         ranges.join(present, ["partition", "_b"])
