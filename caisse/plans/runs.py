@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,10 +126,14 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_dir(spark, "quarantine")
     at = dt.datetime.now(dt.timezone.utc)
     messages = tables.messages(spark, folder)
-    # Parse once: the checkpoint (in the shared checkpoint folder) feeds both outputs.
-    rows = _decoded_with_raw(messages, at).checkpoint()
-    write_table(quarantine(rows), f"{root}/quarantine")
-    write_table(clean_sales(rows.drop("raw_value"), at), f"{root}/ventes_clean")
+    # Parse once for both outputs. The persisted rows live in Spark's own block
+    # storage; a lost block is recomputed from the (deterministic) read.
+    rows = _decoded_with_raw(messages, at).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(quarantine(rows), f"{root}/quarantine")
+        write_table(clean_sales(rows.drop("raw_value"), at), f"{root}/ventes_clean")
+    finally:
+        rows.unpersist()
     return read_table(spark, f"{root}/quarantine")
 
 
