@@ -22,12 +22,14 @@ from caisse.sources.sinks import read_table, write_table
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode the whole topic into a new bronze table and return it as stored."""
     root = scratch_dir(spark, "bronze-ingest")
     jobs.run_bronze(spark, tables.messages(spark, folder), root)
     return read_table(spark, jobs.table_location(root, jobs.BRONZE))
 
 
 def bronze_readback_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bronze, read it back, and report rows written, rows read and whether they match."""
     root = scratch_dir(spark, "bronze-readback")
     return jobs.readback_frame(spark, jobs.run_bronze(spark, tables.messages(spark, folder), root))
 
@@ -40,25 +42,30 @@ def _bronze_and_silver(spark: SparkSession, folder: str, name: str) -> tuple[str
 
 
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run bronze then silver (four tables, quality report, verification); return the stored clean table."""
     _, silver = _bronze_and_silver(spark, folder, "silver-refresh")
     return silver["clean"]
 
 
 def verify_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the five tables, then report for each whether it reads back and its row count."""
     _, silver = _bronze_and_silver(spark, folder, "verify-tables")
     return silver["verification"]
 
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows in each layer of one run, and rows removed by cleaning."""
     return scheduled_run(spark, folder)
 
 
 def scheduled_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One full cycle (bronze, silver, verification) into a new folder; returns its layer counts."""
     root = scratch_dir(spark, "scheduled-run")
     return jobs.scheduled_run(spark, tables.messages(spark, folder), root)
 
 
 def dashboard_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the silver tables, then write the six dashboard feeds as JSON records."""
     root, _ = _bronze_and_silver(spark, folder, "dashboard")
     return jobs.dashboard_export(spark, root, f"{root}/dashboard")
 
