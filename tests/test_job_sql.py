@@ -28,6 +28,7 @@ CASES = [
     ("stream_schema_drift", streams.stream_schema_drift, stream_jobs.topic_checks.SCHEMA_DRIFT_SQL, []),
     ("stream_category_totals", streams.stream_category_totals, stream_jobs.STREAM_CATEGORY_TOTALS_SQL, []),
     ("stream_quarantine", streams.stream_quarantine, clean.QUARANTINE_SQL, []),
+    ("stream_country_revenue", streams.stream_country_revenue, stream_jobs.STREAM_COUNTRY_REVENUE_SQL, []),
 ]
 
 
