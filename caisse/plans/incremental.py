@@ -194,3 +194,13 @@ def _utc(t: dt.datetime) -> dt.datetime:
 # without run-time columns: one row per message identity.
 APPENDED_BRONZE_SQL = f"SELECT DISTINCT * FROM ({BRONZE_ROWS_SQL})"
 UPSERTED_CLEAN_SQL = f"SELECT DISTINCT * FROM ({CLEAN_SALES_COLUMNS_SQL})"
+
+
+def revenue_since_stored(spark: SparkSession, path: str, day: dt.date, fmt: str = "parquet") -> DataFrame:
+    """Revenue by product and country since ``day``, read from the day-partitioned bronze table.
+
+    The date condition is on the partition column, so only the partitions of
+    ``day`` and later are listed and read; the clean rules then apply as usual.
+    """
+    stored = read_bronze_table(spark, path, fmt).where(F.col("jour") >= F.lit(day))
+    return metrics.revenue_since(clean_sales(stored), day)

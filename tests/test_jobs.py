@@ -75,3 +75,17 @@ def test_verify_tables_reports_a_missing_table_without_stopping(spark, scratch):
     spark.range(3).write.parquet(paths["present"])
     rows = {r.table_name: (r.readable, r.row_count) for r in jobs.verify_tables(spark, paths).collect()}
     assert rows == {"present": (True, 3), "missing": (False, None)}
+
+
+def test_revenue_since_prunes_day_partitions(spark, sf001, scratch):
+    path = os.path.join(scratch, "bronze_days")
+    incremental.append_bronze(spark, tables.messages(spark, sf001), path, at=AT)
+    day = dt.date(2025, 12, 1)
+    df = incremental.revenue_since_stored(spark, path, day)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(jour" in plan and "jour#" in plan
+    from caisse.operators.metrics import revenue_since
+
+    stored_once = to_bronze(tables.messages(spark, sf001), AT).dropDuplicates(["partition", "offset"])
+    expected = revenue_since(clean_sales(stored_once, AT), day)
+    assert df.exceptAll(expected).count() == 0 and expected.exceptAll(df).count() == 0
