@@ -88,4 +88,4 @@ def test_revenue_since_prunes_day_partitions(spark, sf001, scratch):
 
     stored_once = to_bronze(tables.messages(spark, sf001), AT).dropDuplicates(["partition", "offset"])
     expected = revenue_since(clean_sales(stored_once, AT), day)
-    assert df.exceptAll(expected).count() == 0 and expected.exceptAll(df).count() == 0
+    assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
