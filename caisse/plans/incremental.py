@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,17 +42,29 @@ def append_bronze(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "
     """Append a run's messages to the day-partitioned bronze table, skipping stored ones.
 
     Returns the number of rows appended. A message's event date never changes,
-    so the stored keys are compared within the dates the batch touches, which
-    lets Spark prune the stored table to those partitions.
+    so stored keys are compared only within the dates the batch holds: those
+    dates (at most one per calendar day) are listed first and become a
+    partition filter, so a run reads the stored keys of its own days instead
+    of the whole history.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     rows = to_bronze(batch, at).dropDuplicates(IDENTITY)
     existing = try_read_table(spark, path, fmt)
-    if existing is not None:
-        stored = existing.select("jour", *IDENTITY)
+    if existing is None:
+        return write_counted(rows.select(*names(BRONZE_FIELDS)), path, fmt, mode="append", partition_by=("jour",))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r["jour"] for r in rows.select("jour").distinct().collect()]
+        known = [d for d in days if d is not None]
+        in_days = F.col("jour").isin(known) if known else F.lit(False)
+        if len(known) < len(days):
+            in_days = in_days | F.col("jour").isNull()
+        stored = existing.where(in_days).select("jour", *IDENTITY)
         cond = [rows["jour"].eqNullSafe(stored["jour"])] + [rows[c] == stored[c] for c in IDENTITY]
-        rows = rows.join(stored, cond, "left_anti")
-    return write_counted(rows.select(*names(BRONZE_FIELDS)), path, fmt, mode="append", partition_by=("jour",))
+        new_rows = rows.join(stored, cond, "left_anti").select(*names(BRONZE_FIELDS))
+        return write_counted(new_rows, path, fmt, mode="append", partition_by=("jour",))
+    finally:
+        rows.unpersist()
 
 
 def read_bronze_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
