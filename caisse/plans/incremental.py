@@ -100,13 +100,20 @@ def upsert_clean(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "p
     if stored is None:
         write_table(incoming, path, fmt, "overwrite", ("partition", "offset_bucket"))
         return
-    touched = incoming.select("partition", "offset_bucket").distinct()
-    kept = stored.join(touched, ["partition", "offset_bucket"], "left_semi").join(
-        incoming.select(*IDENTITY), IDENTITY, "left_anti"
-    )
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    # The storage partitions the batch touches: a few offset buckets per topic
+    # partition, listed so the stored table is read through partition filters.
+    touched: dict[int, list[int]] = {}
+    for r in incoming.select("partition", "offset_bucket").distinct().collect():
+        touched.setdefault(r["partition"], []).append(r["offset_bucket"])
+    in_touched = F.lit(False)
+    for p, buckets in touched.items():
+        in_touched = in_touched | ((F.col("partition") == F.lit(p)) & F.col("offset_bucket").isin(buckets))
+    kept = stored.where(in_touched).join(incoming.select(*IDENTITY), IDENTITY, "left_anti")
     merged = kept.select(*incoming.columns).unionByName(incoming)
     staging = scratch_dir(spark, "clean-merge")
     write_table(merged, staging, fmt, "overwrite", ("partition", "offset_bucket"))
+    incoming.unpersist()
     staged = try_read_table(spark, staging, fmt)
     if staged is None:  # an empty batch touches no storage partition
         remove_own_folder(spark, staging)
@@ -164,8 +171,13 @@ def refresh_monthly(spark: SparkSession, all_clean: DataFrame, new_clean: DataFr
     stored = try_read_table(spark, path, fmt)
     if stored is None:
         stored = spark.createDataFrame([], MONTHLY_SCHEMA)
-    months = touched.select("mois").distinct()
-    stored_in_months = stored.join(months, stored["mois"].eqNullSafe(months["mois"]), "left_semi")
+    # Months of year touched (at most 12 and null): a partition filter on the stored table.
+    months = [r["mois"] for r in touched.select("mois").distinct().collect()]
+    known = [m for m in months if m is not None]
+    in_months = F.col("mois").isin(known) if known else F.lit(False)
+    if len(known) < len(months):
+        in_months = in_months | F.col("mois").isNull()
+    stored_in_months = stored.where(in_months)
     untouched = stored_in_months.join(
         touched, [stored_in_months[k].eqNullSafe(touched[k]) for k in MONTHLY_KEYS], "left_anti"
     )
