@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caisse.llm.storage import stored
-from caisse.llm.words import Block, map_texts, mix
+from caisse.llm.words import Block, map_texts, member, mix
 from caisse.sources.tables import read_table
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -114,28 +114,15 @@ def _word_set(kind: int) -> np.ndarray:
 _WORD_SETS = {kind: _word_set(kind) for kind in WORDS}
 
 
-def _member(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which hashes are in the small sorted array ``known``."""
-    if not len(known):
-        return np.zeros(len(hashes), bool)
-    coarse = np.zeros(1 << 16, bool)
-    coarse[(known & np.uint64(0xFFFF)).astype(np.int64)] = True
-    found = coarse[(hashes & np.uint64(0xFFFF)).astype(np.int64)]
-    maybe = np.flatnonzero(found)
-    near = np.minimum(np.searchsorted(known, hashes[maybe]), len(known) - 1)
-    found[maybe] = known[near] == hashes[maybe]
-    return found
-
-
 def _symbols(block: Block, stems: np.ndarray) -> np.ndarray:
     """The class of every word."""
     start, end = _cores(block)
     whole = block.span_hashes(start, end)
     symbols = np.zeros(len(whole), np.int8)
     for kind in (REPORT, NEGATION, TARGET, THREAT, INSULT):
-        symbols[_member(whole, _WORD_SETS[kind])] = kind
+        symbols[member(whole, _WORD_SETS[kind])] = kind
     for length in STEM_LENGTHS:
-        symbols[_member(_stem_hashes(block, start, end, length), stems)] = INSULT
+        symbols[member(_stem_hashes(block, start, end, length), stems)] = INSULT
     symbols[start >= end] = OTHER
     return symbols
 

@@ -137,6 +137,19 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_B
         row = stop
 
 
+def member(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in the small sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    coarse = np.zeros(1 << 16, bool)
+    coarse[(known & np.uint64(0xFFFF)).astype(np.int64)] = True
+    found = coarse[(hashes & np.uint64(0xFFFF)).astype(np.int64)]
+    maybe = np.flatnonzero(found)
+    near = np.minimum(np.searchsorted(known, hashes[maybe]), len(known) - 1)
+    found[maybe] = known[near] == hashes[maybe]
+    return found
+
+
 def sorted_sets(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct hashes in rising order, and where each text's begin."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
