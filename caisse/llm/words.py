@@ -48,6 +48,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
 
 
+class Rolling:
+    """Hashes of any spans of a sequence, from running sums of a polynomial over its values."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverse = _powers(max(2 * BLOCK_BYTES, 1 << len(values).bit_length()))
+        self._total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * powers[: len(values)], out=self._total[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._total[end] - self._total[start]) * self._inverse[start])
+
+
 class Block:
     """The bytes of some consecutive texts and the words in them.
 
@@ -78,23 +90,11 @@ class Block:
 
     def span_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """One hash for the bytes of each span."""
-        total = self._total
-        return mix((total[end] - total[start]) * self._inverse[start])
+        return self._rolling(start, end)
 
     @cached_property
-    def _total(self) -> np.ndarray:
-        """Running polynomial hash of all bytes, from which any span's hash follows."""
-        total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE[self.data] * _powers(self._size)[0][: len(self.data)], out=total[1:])
-        return total
-
-    @property
-    def _inverse(self) -> np.ndarray:
-        return _powers(self._size)[1]
-
-    @property
-    def _size(self) -> int:
-        return max(2 * BLOCK_BYTES, 1 << len(self.data).bit_length())
+    def _rolling(self) -> Rolling:
+        return Rolling(_BYTE[self.data])
 
     def word_hashes(self) -> np.ndarray:
         return self.span_hashes(self.start, self.end)
