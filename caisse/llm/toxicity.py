@@ -90,6 +90,9 @@ class ToxicityModel:
     slope: float = 6.0
     offset: float = -2.0
 
+    def probability(self, evidence: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(self.slope * np.log1p(evidence) + self.offset)))
+
 
 def _cores(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Word spans without ASCII punctuation at either edge (empty when nothing is left)."""
@@ -163,17 +166,22 @@ def score_texts(docs: DataFrame, model: ToxicityModel, keep: list[str], text: st
 
     A null or empty text has no evidence and gets the lowest score.
     """
-    stems, slope, offset = model.stems, model.slope, model.offset
-
     def compute(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        evidence, matched = _evidence(data, offsets, stems)
-        score = 1 / (1 + np.exp(-(slope * np.log1p(evidence) + offset)))
-        return pa.RecordBatch.from_arrays([*(rows[c] for c in keep), pa.array(score), pa.array(matched)], [*keep, "score", "n_clauses"])
+        evidence, matched = _evidence(data, offsets, model.stems)
+        return pa.RecordBatch.from_arrays([*(rows[c] for c in keep), pa.array(model.probability(evidence)), pa.array(matched)], [*keep, "score", "n_clauses"])
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     return map_texts(docs.select(*dict.fromkeys([*keep, text])), compute, f"{fields}, score double, n_clauses long", text)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores under ``limit``, with all their columns."""
+    def clean(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+        return rows.filter(pa.array(model.probability(_evidence(data, offsets, model.stems)[0]) < limit))
+
+    return map_texts(docs, clean, docs.schema)
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_share: float = 0.03, min_odds: float = 3.5) -> ToxicityModel:
     """Fit the model on the texts of at most ``max_rows`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
@@ -209,7 +217,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, m
         return ToxicityModel()
     counts = map_texts(sample, count_stems, "stem long, clean long, toxic long").groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("clean") + 0.5) / (sizes[0] + 1))
-    found = counts.where((F.col("toxic") >= max(3, math.ceil(min_share * sizes[1]))) & (odds >= min_odds)).select("stem").collect()
+    # That many texts with a harmless stem would all be toxic by chance once in a hundred thousand times.
+    chance_count = math.log(1e-5) / math.log(sizes[1] / (sizes[0] + sizes[1]))
+    found = counts.where((F.col("toxic") >= max(min_share * sizes[1], chance_count)) & (odds >= min_odds)).select("stem").collect()
     known = np.sort(np.array([r["stem"] for r in found], np.int64).view(np.uint64))
     model = ToxicityModel(known)
 
