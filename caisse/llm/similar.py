@@ -26,6 +26,7 @@ from caisse.llm.words import Block, map_texts, mix, sorted_sets, text_blocks
 from caisse.sources.tables import read_table
 
 SKETCH_PARTS, PART_BITS = 64, 14
+FILTER_BITS, BUCKET = 26, 32_768
 
 
 def _classes(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -101,17 +102,27 @@ def _listed(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> Da
     return docs.select("text").mapInArrow(run, "token long, class long, size long")
 
 
-def _sets_of(docs: DataFrame, described: DataFrame, classes: DataFrame, keep: str, width: int) -> DataFrame:
-    """(``class``, ``tokens``): the whole shingle sets of the given classes."""
-    owners = described.where("kept is not null").join(classes, "class", "left_semi").groupBy("class").agg(F.min("kept").alias("kept"))
+def _sets_of(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """(``class``, ``tokens``): the whole shingle sets of the given classes, and of a few others.
 
-    def collect(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
+    A bit table of fixed size tells which texts may be wanted, so that texts need no shuffle.
+    """
+    slot = F.shiftrightunsigned("class", 64 - FILTER_BITS) + 1
+    parts = classes.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = np.zeros(((1 << FILTER_BITS) // BUCKET + 1, BUCKET // 8), np.uint8)
+    for row in parts.collect():
+        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    table = table[1:].ravel()  # buckets are counted from 1
+
+    def collect(_rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch | None:
         sets, first = sorted_sets(*Block(data, offsets).shingles(width))
-        lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(sets.view(np.int64)))
-        return pa.RecordBatch.from_arrays([pa.array(_classes(sets, first)), lists], ["class", "tokens"])
+        classes, sizes = _classes(sets, first), np.diff(first)
+        at = (classes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        wanted = (table[at >> 3] >> (at & 7) & 1).astype(bool) & (sizes > 0)
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes[wanted])]).astype(np.int32)), pa.array(sets[np.repeat(wanted, sizes)].view(np.int64)))
+        return pa.RecordBatch.from_arrays([pa.array(classes[wanted]), lists], ["class", "tokens"])
 
-    texts = docs.select(F.col(keep).alias("kept"), "text").join(owners.select("kept"), "kept", "left_semi")
-    return map_texts(texts, collect, "class long, tokens array<long>").dropDuplicates(["class"])
+    return map_texts(docs.select("text"), collect, "class long, tokens array<long>")
 
 
 def _can_link(a: Column, b: Column, percent: int) -> Column:
@@ -123,13 +134,17 @@ def _needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / (100 + percent) - 1e-6) - F.ceil(percent * F.greatest(a, b) / 100 - 1e-6) + 1
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough."""
+    pairs = stored(pairs, "similar-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class"))
+    sets = stored(_sets_of(docs, wanted, width), "similar-tokens")
     left = sets.select(F.col("class").alias("a"), F.col("tokens").alias("left"))
     right = sets.select(F.col("class").alias("b"), F.col("tokens").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").where(
-        100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b")
+    # A class with several copies has its set several times, which only repeats a link.
+    return pairs.join(left, "a").join(right, "b").where(
+        100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b").distinct()
 
 
 def _grouped(lists: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -139,16 +154,20 @@ def _grouped(lists: DataFrame, links: DataFrame | None) -> DataFrame:
     groups = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
     joined = lists.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     ends = Window.partitionBy("token")
-    return joined.where(F.lit(True)).withColumn("_more", F.min("group").over(ends) < F.max("group").over(ends)).where("_more").drop("_more")
+    return joined.withColumn("_more", F.min("group").over(ends) < F.max("group").over(ends)).where("_more").drop("_more")
 
 
-def _star_pairs(lists: DataFrame, round_: int, percent: int) -> DataFrame:
-    """Each class with the two others that most of its lists have chosen, if they are in other groups."""
+def _star_pairs(lists: DataFrame, round_: int, percent: int, partners: int = 4) -> DataFrame:
+    """Each class with the ``partners`` that most of its lists have chosen, if they are in other groups and may link."""
     chosen = lists.groupBy("token").agg(F.min_by(F.struct("class", "size", "group"), F.xxhash64("class", "token", F.lit(round_))).alias("other"))
     met = lists.join(chosen, "token").where((F.col("group") != F.col("other.group")) & _can_link(F.col("size"), F.col("other.size"), percent))
     counted = met.groupBy("class", F.col("other.class").alias("other")).count()
     best = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("count"), "other"))
-    return counted.withColumn("_best", best).where("_best <= 2").select(F.greatest("class", "other").alias("a"), F.least("class", "other").alias("b")).distinct()
+    pairs = counted.withColumn("_best", best).where(F.col("_best") <= partners).select("class", "other")
+    others = lists.select("token", F.col("class").alias("other"), F.col("size").alias("other_size"))
+    shared = lists.join(pairs, "class").join(others, ["token", "other"]).groupBy("class", "other", "size", "other_size").count()
+    able = shared.where(F.col("count") >= _needed(F.col("size"), F.col("other_size"), percent))
+    return able.select(F.greatest("class", "other").alias("a"), F.least("class", "other").alias("b")).distinct()
 
 
 def _open_groups(lists: DataFrame, percent: int) -> DataFrame:
@@ -168,7 +187,7 @@ def _open_groups(lists: DataFrame, percent: int) -> DataFrame:
     return pairs.where(F.col("count") >= _needed(size, F.col("member_size"), percent)).select(F.col("class").alias("a"), F.col("member").alias("b"))
 
 
-def link_similar(docs: DataFrame, keep: str = "doc_id", width: int = 5, percent: int = 80, rounds: int = 3) -> DataFrame:
+def link_similar(docs: DataFrame, keep: str = "doc_id", width: int = 5, percent: int = 80, rounds: int = 2) -> DataFrame:
     """``keep``, ``n_shingles`` and ``component_id``, the smallest ``keep`` that links lead to, for every row.
 
     Shingles are ``width`` lower-cased words in a row, or the whole text if it has fewer. Texts
@@ -182,13 +201,12 @@ def link_similar(docs: DataFrame, keep: str = "doc_id", width: int = 5, percent:
     lists = _listed(docs, counts, width, percent).repartition("token").distinct()
     lists = lists.withColumn("_more", F.min("class").over(ends) < F.max("class").over(ends)).where("_more").drop("_more")
     lists = stored(lists, "similar-lists")
-    sets = stored(_sets_of(docs, described, lists.select("class").distinct(), keep, width), "similar-tokens")
 
     links = None
     for round_ in range(rounds + 1):
         left = stored(_grouped(lists, links), "similar-groups")
         pairs = _star_pairs(left, round_, percent) if round_ < rounds else _open_groups(left, percent)
-        found = stored(_verified(pairs, sets, percent), "similar-links")
+        found = stored(_verified(docs, pairs, width, percent), "similar-links")
         links = found if links is None else links.unionByName(found)
 
     rows = described.where("part is null")
