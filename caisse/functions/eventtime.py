@@ -29,14 +29,15 @@ def written_date(text: Column | str) -> Column:
 
 
 def event_instant(text: Column | str) -> Column:
-    """The text as a UTC instant (TimestampType), null when unparseable."""
+    """The text as a UTC instant (TimestampType), null when unparseable or without a valid date."""
     t = F.trim(_col(text))
     normalised = (
         F.when(t.rlike(_DATE_ONLY), F.concat(t, F.lit("T00:00:00Z")))
         .when(t.rlike(_ZONED), t)
         .otherwise(F.concat(t, F.lit("Z")))
     )
-    return F.try_to_timestamp(normalised)
+    # A time alone would otherwise be read as a time of the current day.
+    return F.when(written_date(t).isNotNull(), F.try_to_timestamp(normalised))
 
 
 def utc_hour(instant: Column | str) -> Column:

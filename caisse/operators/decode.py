@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caisse.functions.eventtime import written_date
+from caisse.functions.money import is_finite
 from caisse.schemas import PAYLOAD_SCHEMA
 
+_STRICT = {"allowSingleQuotes": "false"}
+# The JSON reader also turns the texts "NaN" and "Infinity" into numbers; only the bare literal NaN is one.
+_BARE_NAN = r'"montant"\s*:\s*NaN\b'
 
 
-def payload_struct(value: Column | str = "value") -> Column:
-    """The payload bytes parsed as a struct of the eleven sale fields."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), PAYLOAD_SCHEMA)
-
 
 def decode_messages(envelope: DataFrame, keep_raw: bool = False,
                     extra_fields: list[tuple[str, T.DataType]] = ()) -> DataFrame:
@@ -40,15 +39,16 @@ def decode_messages(envelope: DataFrame, keep_raw: bool = False,
     a filter on generated columns stays above the generator, and each payload
     is parsed exactly once.
     """
-    raw = [F.col("value").alias("raw_value")] if keep_raw else []
     schema = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(n, t, True) for n, t in extra_fields])
-    return envelope.select(
-        F.inline_outer(F.array(F.from_json(F.col("value").cast("string"), schema))),
+    rows = envelope.select(
+        F.inline_outer(F.array(F.from_json(F.col("value").cast("string"), schema, _STRICT))),
         F.col("timestamp").cast("timestamp").alias("kafka_timestamp"),
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("long").alias("offset"),
-        *raw,
+        F.col("value").alias("raw_value"),
     )
+    rows = rows.withColumn("montant", F.when(is_finite("montant") | F.col("raw_value").cast("string").rlike(_BARE_NAN), F.col("montant")))
+    return rows if keep_raw else rows.drop("raw_value")
 
 
 def stamp_ingestion(decoded: DataFrame, ingested_at: dt.datetime | Column | None = None) -> DataFrame:

@@ -29,28 +29,17 @@ def approx_monthly_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_amount_quantiles(clean: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
-                            accuracy: int = 10_000, exact_up_to: int = 1_000) -> DataFrame:
-    """Median, 90th and 99th percentile amount per category.
+                            accuracy: int = 100_000) -> DataFrame:
+    """Median, 90th and 99th percentile amount per category, from one mergeable sketch per group.
 
-    Large groups use Spark's mergeable quantile sketch, whose rank error is
-    about n / accuracy plus one position. In groups of at most
-    ``exact_up_to`` rows that one position matters, so there the amounts are
-    collected (a bounded list) and the value at the nearest rank is taken.
+    The sketch returns the first value at or above the rank asked for, so a little less than each
+    quantile is asked for: the answer then lies within 0.01 n of the wanted rank in groups of
+    every size, wherever such a rank exists.
     """
-    counts = clean.groupBy(F.col("categorie").alias("_cat")).agg(F.count(F.lit(1)).alias("_n"))
-    sized = clean.select("categorie", "montant").join(counts, F.col("categorie").eqNullSafe(F.col("_cat"))).drop("_cat")
-    agg = sized.groupBy("categorie").agg(
-        F.first("_n").alias("sales_count"),
-        F.percentile_approx("montant", list(quantiles), accuracy).alias("_approx"),
-        F.sort_array(F.collect_list(F.when(F.col("_n") <= exact_up_to, F.col("montant")))).alias("_small"),
-    )
-    n = F.col("sales_count")
-    cols = []
-    for i, (q, name) in enumerate(zip(quantiles, ("p50", "p90", "p99"))):
-        rank = F.least(F.greatest(F.round(n * F.lit(q)), F.lit(1)), n).cast("int")
-        exact = F.element_at("_small", rank)
-        cols.append(F.when(n <= exact_up_to, exact).otherwise(F.col("_approx")[i]).alias(name))
-    return agg.select("categorie", "sales_count", *cols)
+    asked = [max(q - 0.0099, 0.0) for q in quantiles]
+    agg = clean.groupBy("categorie").agg(
+        F.count(F.lit(1)).alias("sales_count"), F.percentile_approx("montant", asked, accuracy).alias("_found"))
+    return agg.select("categorie", "sales_count", *(F.col("_found")[i].alias(f"p{100 * q:.0f}") for i, q in enumerate(quantiles)))
 
 
 def heavy_hitter_customers(clean: DataFrame, share: float = 0.01) -> DataFrame:

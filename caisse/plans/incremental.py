@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caisse.operators import metrics
@@ -25,10 +25,13 @@ from caisse.operators.clean import BRONZE_ROWS_SQL, CLEAN_SALES_COLUMNS_SQL, cle
 from caisse.operators.decode import to_bronze
 from caisse.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, CLEAN_FIELDS, CLEAN_SCHEMA, MONTHLY_SCHEMA, names
 from caisse.session import scratch_dir
-from caisse.sources.sinks import remove_own_folder, try_read_table, write_counted, write_table
+from caisse.sources.sinks import remove_own_folder, require_layout, try_read_table, write_counted, write_table
 
-# Offsets per storage partition of the clean table (about one well-sized file group each).
-OFFSET_BUCKET = 1 << 20
+# How the stored tables are partitioned, whether a run replaces or only extends them. A message's
+# event date and broker date never change, so every copy of it belongs to the same partition.
+BRONZE_LAYOUT = ("jour",)
+CLEAN_LAYOUT = ("jour_message",)
+MONTHLY_LAYOUT = ("mois",)
 IDENTITY = ["partition", "offset"]
 
 
@@ -47,22 +50,24 @@ def append_bronze(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "
     partition filter, so a run reads the stored keys of its own days instead
     of the whole history.
     """
-    at = at or dt.datetime.now(dt.timezone.utc)
-    rows = to_bronze(batch, at).dropDuplicates(IDENTITY)
+    rows = to_bronze(batch, at or dt.datetime.now(dt.timezone.utc)).select(*names(BRONZE_FIELDS))
+    return append_new(spark, rows, path, BRONZE_LAYOUT[0], fmt)
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str, day: str, fmt: str = "parquet") -> int:
+    """Append the rows whose message is not yet stored to a table partitioned by ``day``."""
+    rows = rows.dropDuplicates(IDENTITY)
     existing = try_read_table(spark, path, fmt)
     if existing is None:
-        return write_counted(rows.select(*names(BRONZE_FIELDS)), path, fmt, mode="append", partition_by=("jour",))
+        return write_counted(rows, path, fmt, mode="append", partition_by=(day,))
+    require_layout(existing, path, (day,))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        days = [r["jour"] for r in rows.select("jour").distinct().collect()]
-        known = [d for d in days if d is not None]
-        in_days = F.col("jour").isin(known) if known else F.lit(False)
-        if len(known) < len(days):
-            in_days = in_days | F.col("jour").isNull()
-        stored = existing.where(in_days).select("jour", *IDENTITY)
-        cond = [rows["jour"].eqNullSafe(stored["jour"])] + [rows[c] == stored[c] for c in IDENTITY]
-        new_rows = rows.join(stored, cond, "left_anti").select(*names(BRONZE_FIELDS))
-        return write_counted(new_rows, path, fmt, mode="append", partition_by=("jour",))
+        days = [r[day] for r in rows.select(day).distinct().collect()]
+        in_days = F.col(day).isin([d for d in days if d is not None]) | (F.col(day).isNull() if None in days else F.lit(False))
+        stored = existing.where(F.coalesce(in_days, F.lit(False))).select(day, *IDENTITY)
+        cond = [rows[day].eqNullSafe(stored[day])] + [rows[c] == stored[c] for c in IDENTITY]
+        return write_counted(rows.join(stored, cond, "left_anti"), path, fmt, mode="append", partition_by=(day,))
     finally:
         rows.unpersist()
 
@@ -75,58 +80,44 @@ def read_bronze_table(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return existing.select(*names(BRONZE_FIELDS))
 
 
-def _bucket(offset: Column, bucket: int) -> Column:
-    return F.floor(offset / F.lit(bucket)).cast("long")
+def with_message_day(clean: DataFrame) -> DataFrame:
+    """Clean sales with the broker date that the stored table is partitioned by."""
+    return clean.withColumn("jour_message", F.to_date("kafka_timestamp"))
 
 
 def upsert_clean(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "parquet",
-                 at: dt.datetime | None = None, bucket: int = OFFSET_BUCKET) -> None:
+                 at: dt.datetime | None = None) -> None:
     """Merge a batch of messages, cleaned, into the clean table on (partition, offset).
 
     New keys are inserted and existing keys replaced by the incoming row. Only
-    the (partition, offset bucket) storage partitions holding incoming keys are
-    rewritten; rerunning a batch changes nothing but its run times.
+    the broker days of incoming messages are rewritten; rerunning a batch
+    changes nothing but its run times.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
-    incoming = (
-        clean_sales(to_bronze(batch, at), at)
-        .dropDuplicates(IDENTITY)
-        .withColumn("offset_bucket", _bucket(F.col("offset"), bucket))
-    )
+    incoming = with_message_day(clean_sales(to_bronze(batch, at), at).dropDuplicates(IDENTITY))
     if fmt == "delta":
         _delta_merge(spark, incoming, path)
         return
     stored = try_read_table(spark, path, fmt)
-    if stored is None:
-        write_table(incoming, path, fmt, "overwrite", ("partition", "offset_bucket"))
+    if stored is None or not stored.head(1):
+        write_table(incoming, path, fmt, "overwrite", CLEAN_LAYOUT)
         return
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    # The storage partitions the batch touches: a few offset buckets per topic
-    # partition, listed so the stored table is read through partition filters.
-    touched: dict[int, list[int]] = {}
-    for r in incoming.select("partition", "offset_bucket").distinct().collect():
-        touched.setdefault(r["partition"], []).append(r["offset_bucket"])
-    in_touched = F.lit(False)
-    for p, buckets in touched.items():
-        in_touched = in_touched | ((F.col("partition") == F.lit(p)) & F.col("offset_bucket").isin(buckets))
-    kept = stored.where(in_touched).join(incoming.select(*IDENTITY), IDENTITY, "left_anti")
+    require_layout(stored, path, CLEAN_LAYOUT)
+    # At most one day per calendar day: a partition filter on the stored table.
+    days = [r["jour_message"] for r in incoming.select("jour_message").distinct().collect()]
+    kept = stored.where(F.col("jour_message").isin(days)).join(incoming.select(*IDENTITY), IDENTITY, "left_anti")
     merged = kept.select(*incoming.columns).unionByName(incoming)
-    staging = scratch_dir(spark, "clean-merge")
-    write_table(merged, staging, fmt, "overwrite", ("partition", "offset_bucket"))
-    incoming.unpersist()
+    _replace_partitions(spark, merged, path, fmt, CLEAN_LAYOUT, "clean-merge")
+
+
+def _replace_partitions(spark: SparkSession, rows: DataFrame, path: str, fmt: str, layout: tuple[str, ...], name: str) -> None:
+    """Overwrite the partitions that ``rows`` fill; they may have been read from the same table."""
+    staging = scratch_dir(spark, name)
+    write_table(rows, staging, fmt, "overwrite", layout)
     staged = try_read_table(spark, staging, fmt)
-    if staged is None:  # an empty batch touches no storage partition
-        remove_own_folder(spark, staging)
-        return
-    (
-        staged
-        .select(*incoming.columns)
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("partition", "offset_bucket")
-        .save(path)
-    )
+    if staged is not None:  # without rows there is no partition to replace
+        writer = staged.select(*rows.columns).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*layout).save(path)
     remove_own_folder(spark, staging)
 
 
@@ -134,12 +125,12 @@ def _delta_merge(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     from delta.tables import DeltaTable
 
     if not DeltaTable.isDeltaTable(spark, path):
-        write_table(incoming, path, "delta", "overwrite", ("partition", "offset_bucket"))
+        write_table(incoming, path, "delta", "overwrite", CLEAN_LAYOUT)
         return
     (
         DeltaTable.forPath(spark, path).alias("t")
         .merge(incoming.alias("s"), "t.partition = s.partition AND t.offset = s.offset "
-                                    "AND t.offset_bucket = s.offset_bucket")
+                                    "AND t.jour_message = s.jour_message")
         .whenMatchedUpdateAll()
         .whenNotMatchedInsertAll()
         .execute()
@@ -171,6 +162,8 @@ def refresh_monthly(spark: SparkSession, all_clean: DataFrame, new_clean: DataFr
     stored = try_read_table(spark, path, fmt)
     if stored is None:
         stored = spark.createDataFrame([], MONTHLY_SCHEMA)
+    else:
+        require_layout(stored, path, MONTHLY_LAYOUT)
     # Months of year touched (at most 12 and null): a partition filter on the stored table.
     months = [r["mois"] for r in touched.select("mois").distinct().collect()]
     known = [m for m in months if m is not None]
@@ -182,22 +175,7 @@ def refresh_monthly(spark: SparkSession, all_clean: DataFrame, new_clean: DataFr
         touched, [stored_in_months[k].eqNullSafe(touched[k]) for k in MONTHLY_KEYS], "left_anti"
     )
     merged = untouched.select(*names_monthly()).unionByName(recomputed.select(*names_monthly()))
-    staging = scratch_dir(spark, "monthly-refresh")
-    write_table(merged, staging, fmt, "overwrite", ("mois",))
-    staged = try_read_table(spark, staging, fmt)
-    if staged is None:  # no new sales: nothing to refresh
-        remove_own_folder(spark, staging)
-        return
-    (
-        staged
-        .select(*names_monthly())
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("mois")
-        .save(path)
-    )
-    remove_own_folder(spark, staging)
+    _replace_partitions(spark, merged, path, fmt, MONTHLY_LAYOUT, "monthly-refresh")
 
 
 def names_monthly() -> list[str]:

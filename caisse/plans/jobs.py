@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from caisse.operators import metrics, quality
 from caisse.operators.clean import WITH_CLEAN_SQL, clean_sales
 from caisse.operators.decode import to_bronze
-from caisse.sources.sinks import read_table, run_concurrently, write_counted, write_table
+from caisse.plans.incremental import (
+    BRONZE_LAYOUT,
+    CLEAN_LAYOUT,
+    MONTHLY_LAYOUT,
+    read_bronze_table,
+    read_clean_table,
+    read_monthly_table,
+    with_message_day,
+)
+from caisse.sources.sinks import publish_table, read_table, run_concurrently, write_counted, write_table
 
 BRONZE = "ventes_stream"
 CLEAN = "ventes_clean"
@@ -57,7 +66,7 @@ def run_bronze(spark: SparkSession, messages: DataFrame, root: str, fmt: str = "
     A mismatch is reported (and warned about), not raised.
     """
     path = table_location(root, BRONZE)
-    written = write_counted(to_bronze(messages, _now(at)), path, fmt)
+    written = publish_table(to_bronze(messages, _now(at)), path, fmt, BRONZE_LAYOUT)
     read = read_table(spark, path, fmt).count()
     if written != read:
         warnings.warn(f"bronze read-back found {read} rows, {written} were written", stacklevel=2)
@@ -78,10 +87,10 @@ def run_silver(spark: SparkSession, root: str, fmt: str = "parquet", at: dt.date
     writes four empty, typed tables. Publishing is not atomic across tables.
     """
     at = _now(at)
-    bronze = read_table(spark, table_location(root, BRONZE), fmt)
+    bronze = read_bronze_table(spark, table_location(root, BRONZE), fmt)
     counts = {BRONZE: None}
-    counts[CLEAN] = write_counted(clean_sales(bronze, at), table_location(root, CLEAN), fmt)
-    stored = read_table(spark, table_location(root, CLEAN), fmt)
+    counts[CLEAN] = publish_table(with_message_day(clean_sales(bronze, at)), table_location(root, CLEAN), fmt, CLEAN_LAYOUT)
+    stored = read_clean_table(spark, table_location(root, CLEAN), fmt)
     aggregates = {
         MONTHLY: metrics.monthly_sales(stored, at),
         PRODUCTS: metrics.product_summary(stored),
@@ -92,7 +101,7 @@ def run_silver(spark: SparkSession, root: str, fmt: str = "parquet", at: dt.date
     quality_path = f"{root.rstrip('/')}/quality/quality_report"
     # The three aggregates and the quality report read the stored clean table
     # independently, so they run as concurrent jobs.
-    actions = {n: (lambda n=n: write_counted(aggregates[n], paths[n], fmt)) for n in aggregates}
+    actions = {n: (lambda n=n: publish_table(aggregates[n], paths[n], fmt, MONTHLY_LAYOUT if n == MONTHLY else ())) for n in aggregates}
     actions["quality"] = lambda: write_table(quality.quality_report(layers), quality_path, fmt)
     done = run_concurrently(actions)
     counts.update({n: done[n] for n in aggregates})
@@ -152,10 +161,10 @@ DASHBOARD_FEEDS = ["aggregated_sales", "top_products", "hourly_sales", "overall_
 
 def dashboard_feeds(spark: SparkSession, root: str, fmt: str = "parquet", limit: int = 100) -> dict[str, DataFrame]:
     """The six dashboard feeds from the stored silver tables, each fully ordered before its cap."""
-    monthly = read_table(spark, table_location(root, MONTHLY), fmt)
+    monthly = read_monthly_table(spark, table_location(root, MONTHLY), fmt)
     products = read_table(spark, table_location(root, PRODUCTS), fmt)
     hourly = read_table(spark, table_location(root, HOURLY), fmt)
-    clean = read_table(spark, table_location(root, CLEAN), fmt)
+    clean = read_clean_table(spark, table_location(root, CLEAN), fmt)
     return {
         "aggregated_sales": monthly.orderBy(*metrics.by_revenue("chiffre_affaires", "categorie", "pays", "mois")).limit(limit),
         "top_products": products.orderBy(*metrics.by_revenue("revenue_total", "produit_nom", "categorie")).limit(limit),

@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 
 from caisse.operators import metrics
 from caisse.operators.clean import clean_sales, quarantine
-from caisse.operators.decode import decode_messages, stamp_ingestion
+from caisse.operators.decode import decode_messages, stamp_ingestion, to_bronze
 from caisse.plans import incremental, jobs
 from caisse.session import scratch_dir
 from caisse.sources import tables
-from caisse.sources.sinks import read_table, write_table
+from caisse.sources.sinks import publish_table, read_table, write_table
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the whole topic into a new bronze table and return it as stored."""
     root = scratch_dir(spark, "bronze-ingest")
     jobs.run_bronze(spark, tables.messages(spark, folder), root)
-    return read_table(spark, jobs.table_location(root, jobs.BRONZE))
+    return incremental.read_bronze_table(spark, jobs.table_location(root, jobs.BRONZE))
 
 
 def bronze_readback_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def bronze_append_by_day(spark: SparkSession, folder: str, runs: int = 6) -> Dat
     return incremental.read_bronze_table(spark, path)
 
 
-def silver_upsert(spark: SparkSession, folder: str, runs: int = 6, bucket: int = incremental.OFFSET_BUCKET) -> DataFrame:
+def silver_upsert(spark: SparkSession, folder: str, runs: int = 6) -> DataFrame:
     """Successive overlapping batches (and one rerun) merged into the clean table on message identity."""
     messages = tables.messages(spark, folder)
     path = scratch_dir(spark, "clean-upsert")
@@ -106,7 +106,7 @@ def silver_upsert(spark: SparkSession, folder: str, runs: int = 6, bucket: int =
         lo, hi = broker_span(messages)
         windows = overlapping_windows(lo, hi, runs)
         for start, end in windows + windows[1:2]:
-            incremental.upsert_clean(spark, incremental.broker_window(messages, start, end), path, bucket=bucket)
+            incremental.upsert_clean(spark, incremental.broker_window(messages, start, end), path)
     return incremental.read_clean_table(spark, path)
 
 
@@ -116,15 +116,17 @@ def monthly_incremental_refresh(spark: SparkSession, folder: str,
     messages = tables.messages(spark, folder)
     at = dt.datetime.now(dt.timezone.utc)
     path = scratch_dir(spark, "monthly")
-    lo = dt.datetime(1, 1, 1, tzinfo=dt.timezone.utc)
-    hi = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
-    initial = clean_sales(stamp_ingestion(decode_messages(incremental.broker_window(messages, lo, split)), at), at)
-    write_table(metrics.monthly_sales(initial, at), path, "parquet", "overwrite", ("mois",))
-    later_at = dt.datetime.now(dt.timezone.utc)
-    later = clean_sales(stamp_ingestion(decode_messages(incremental.broker_window(messages, split, hi)), later_at),
-                        later_at)
-    everything = clean_sales(stamp_ingestion(decode_messages(messages), later_at), later_at)
-    incremental.refresh_monthly(spark, everything, later, path, at=later_at)
+    clean_path = scratch_dir(spark, "monthly-clean")
+
+    def arrive(rows: DataFrame) -> None:
+        clean = incremental.with_message_day(clean_sales(to_bronze(rows, at), at))
+        write_table(clean, clean_path, "parquet", "append", incremental.CLEAN_LAYOUT)
+
+    arrive(messages.where(F.col("timestamp") < F.lit(split)))
+    publish_table(metrics.monthly_sales(incremental.read_clean_table(spark, clean_path), at), path, partition_by=incremental.MONTHLY_LAYOUT)
+    arrive(messages.where(F.col("timestamp") >= F.lit(split)))
+    stored = incremental.read_clean_table(spark, clean_path)
+    incremental.refresh_monthly(spark, stored, stored.where(F.col("kafka_timestamp") >= F.lit(split)), path)
     return incremental.read_monthly_table(spark, path)
 
 

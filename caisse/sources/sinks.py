@@ -7,9 +7,9 @@ keep no history: readers during a write may see a partial table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 import uuid
+from collections.abc import Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -79,17 +79,23 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def publish_tables(tables: Mapping[str, DataFrame], paths: Mapping[str, str], fmt: str = "parquet",
-                   concurrent_jobs: int = 4) -> dict[str, int]:
-    """Replace each named table (and its schema); returns rows written per table.
+def publish_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> int:
+    """Replace a table and its schema; returns the rows written.
 
-    The writes are independent Spark jobs, submitted from up to
-    ``concurrent_jobs`` driver threads so that they share the cluster instead
-    of waiting for each other. Not atomic across tables: a failure part-way
-    leaves the tables already written replaced.
+    An empty table is written without partitions, as only data files carry a schema.
     """
-    return run_concurrently({name: (lambda n=name: write_counted(tables[n], paths[n], fmt)) for name in tables},
-                            concurrent_jobs)
+    rows = write_counted(df, path, fmt, partition_by=partition_by)
+    if not rows and partition_by:
+        write_table(df, path, fmt)
+    return rows
+
+
+def require_layout(stored: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Refuse to add to a table of files that new partitions would hide from readers."""
+    folders = [takewhile(lambda part: "=" in part, file.split("/")[-2::-1]) for file in stored.inputFiles()[:1]]
+    found = {part.split("=")[0] for parts in folders for part in parts}
+    if found != set(partition_by) and stored.head(1):
+        raise ValueError(f"{path} is stored by {sorted(found) or 'no partitions'}, not by {list(partition_by)}; publish it anew first")
 
 
 def run_concurrently(actions: Mapping[str, object], concurrent_jobs: int = 4) -> dict:

@@ -29,9 +29,8 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 
 def messages(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    """Envelope rows of the whole topic, spread over at least the cluster's default parallelism."""
-    return read_messages(spark, table_path(folder, TOPIC, fmt), fmt,
-                         min_partitions=spark.sparkContext.defaultParallelism)
+    """Envelope rows of the whole topic, in the splits that the stored files offer."""
+    return read_messages(spark, table_path(folder, TOPIC, fmt), fmt)
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,14 +8,11 @@ timestampType), stored in any format Spark reads.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caisse.schemas import ENVELOPE_SCHEMA
-
 EARLIEST = "earliest"
 LATEST = "latest"
 
@@ -33,13 +30,9 @@ def read_messages(
     (bootstrap servers and security settings) through; offsets that were
     deleted by retention are skipped rather than failing the read.
 
-    ``min_partitions``: decoding JSON is the costly step, and it runs in the
-    scan's tasks. When the input arrives in fewer splits than that (a topic
-    with few partitions, a file with one row group), the envelopes are spread
-    over ``min_partitions`` tasks first: Kafka's ``minPartitions`` splits
-    offset ranges; files are hash-partitioned on (partition, offset), which is
-    deterministic, so a lost task recomputes the same rows. Input that already
-    has enough splits is read as it is, with no shuffle.
+    ``min_partitions`` spreads the decoding of a topic with few splits: Kafka
+    cuts its offset ranges further, files are shuffled on (partition, offset).
+    Without it the input is read in the splits it comes in, with no shuffle.
     """
     if fmt == "kafka":
         reader = (
@@ -58,13 +51,7 @@ def read_messages(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     df = reader.load(source)
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions, "partition", "offset")
-    return df
-
-
-def empty_messages(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], ENVELOPE_SCHEMA)
+    return df.repartition(min_partitions, "partition", "offset") if min_partitions else df
 
 
 def partition_bounds(messages: DataFrame) -> DataFrame:
@@ -129,11 +116,6 @@ def read_offset_range(
     )
 
 
-def kafka_offsets_json(topic: str, offsets: Mapping[int, int]) -> str:
-    """Offsets in the JSON form the Kafka source takes for starting/ending offsets."""
-    return json.dumps({topic: {str(p): int(o) for p, o in offsets.items()}})
-
-
 def _spec_parts(spec: OffsetSpec) -> tuple[str, int]:
     if isinstance(spec, tuple):
         base, delta = spec

@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField
 
 from caisse.operators import metrics
 from caisse.operators.clean import clean_sales
@@ -20,7 +23,8 @@ def test_empty_topic_writes_empty_typed_tables(spark, scratch):
     result = jobs.run_bronze(spark, envelope(spark, []), root, at=AT)
     assert result == {"rows_written": 0, "rows_read": 0, "matches": True}
     jobs.run_silver(spark, root, at=AT)
-    expected = {jobs.BRONZE: BRONZE_SCHEMA, jobs.CLEAN: CLEAN_SCHEMA, jobs.MONTHLY: MONTHLY_SCHEMA,
+    stored_clean = [*CLEAN_SCHEMA, StructField("jour_message", DateType())]  # the column it is partitioned by
+    expected = {jobs.BRONZE: BRONZE_SCHEMA, jobs.CLEAN: stored_clean, jobs.MONTHLY: MONTHLY_SCHEMA,
                 jobs.PRODUCTS: PRODUCT_SUMMARY_SCHEMA, jobs.HOURLY: HOURLY_SCHEMA}
     for name, schema in expected.items():
         df = spark.read.parquet(jobs.table_location(root, name))
@@ -56,7 +60,7 @@ def test_upsert_is_idempotent_and_complete(spark, sf001, scratch):
     lo, hi = runs.broker_span(messages)
     windows = runs.overlapping_windows(lo, hi, 3)
     for start, end in windows + windows[:1]:
-        incremental.upsert_clean(spark, incremental.broker_window(messages, start, end), path, at=AT, bucket=4096)
+        incremental.upsert_clean(spark, incremental.broker_window(messages, start, end), path, at=AT)
     stored = incremental.read_clean_table(spark, path).drop("date_ingestion", "processed_at")
     expected = clean_sales(to_bronze(messages, AT), AT).drop("date_ingestion", "processed_at").distinct()
     assert stored.count() == expected.count()
@@ -70,6 +74,42 @@ def test_incremental_monthly_refresh_equals_full_rebuild(spark, sf001):
     assert refreshed.exceptAll(full).count() == 0
 
 
+def test_incremental_writers_extend_published_tables(spark, sf001, scratch):
+    """Published tables stay readable in full when runs append to them, merge into them and refresh them."""
+    messages = tables.messages(spark, sf001)
+    lo, hi = runs.broker_span(messages)
+    middle = lo + (hi - lo) / 2
+    old, new = messages.where(F.col("timestamp") < F.lit(middle)), messages.where(F.col("timestamp") >= F.lit(middle))
+    jobs.run_bronze(spark, old, scratch, at=AT)
+    jobs.run_silver(spark, scratch, at=AT)
+    bronze, clean, monthly = (jobs.table_location(scratch, n) for n in (jobs.BRONZE, jobs.CLEAN, jobs.MONTHLY))
+    added = incremental.append_bronze(spark, new, bronze, at=AT)
+    assert incremental.read_bronze_table(spark, bronze).count() == old.count() + added
+    files = set(os.listdir(clean))
+    later = AT + dt.timedelta(days=1)
+    incremental.upsert_clean(spark, new, clean, at=later)
+    stored = incremental.read_clean_table(spark, clean)
+    identity = ["partition", "offset"]
+    assert stored.select(*identity).distinct().count() == clean_sales(to_bronze(messages, AT), AT).select(*identity).distinct().count()
+    assert files <= set(os.listdir(clean))
+    fresh = stored.where(F.col("processed_at") == F.lit(later))
+    incremental.refresh_monthly(spark, stored, fresh, monthly, at=later)
+    refreshed = incremental.read_monthly_table(spark, monthly)
+    expected = metrics.monthly_sales(stored, later)
+    assert refreshed.drop("processed_at").exceptAll(expected.drop("processed_at")).count() == 0
+    assert refreshed.count() == expected.count()
+    touched = fresh.select("categorie", "pays", "mois").distinct().count()
+    assert refreshed.where(F.col("processed_at") == F.lit(later)).count() == touched
+
+
+def test_a_table_of_another_layout_is_refused(spark, sf001, scratch):
+    path = os.path.join(scratch, "flat")
+    messages = tables.messages(spark, sf001)
+    to_bronze(messages, AT).limit(5).write.parquet(path)
+    with pytest.raises(ValueError, match="publish it anew"):
+        incremental.append_bronze(spark, messages, path)
+
+
 def test_verify_tables_reports_a_missing_table_without_stopping(spark, scratch):
     paths = {"present": os.path.join(scratch, "present"), "missing": os.path.join(scratch, "missing")}
     spark.range(3).write.parquet(paths["present"])
