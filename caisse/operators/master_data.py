@@ -11,11 +11,13 @@ value instead of one per sale.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caisse.functions.money import cents, round_half_up
+from caisse.functions.eventtime import written_date
+from caisse.functions.money import cents, is_finite, round_half_up
 from caisse.operators.clean import WITH_CLEAN_SQL
+from caisse.operators.decode import DECODED_MESSAGES_SQL
 
 
 def orphan_sales(clean: DataFrame, customers: DataFrame) -> DataFrame:
@@ -91,6 +93,38 @@ def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def recover_unpriced_sales(bronze: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales that cleaning drops only for a missing or unusable amount, priced from the product list.
+
+    Zero and negative amounts are real values and stay as they are.
+    """
+    unpriced = F.col("montant").isNull() | ~is_finite("montant")
+    lines = bronze.where(F.col("vente_id").isNotNull() & (F.col("quantite") > 0) & unpriced)
+    listed = products.where((F.col("prix") > 0) & is_finite("prix"))
+    priced = price_lines(lines.select("partition", "offset", "vente_id", "client_id", "produit_id", "quantite"), listed)
+    return priced.where(F.col("prix").isNotNull()).select(
+        "partition", "offset", "vente_id", "client_id", "produit_id", "quantite", "prix", "montant")
+
+
+def unit_price_history(clean: DataFrame, till_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The unit price most sales of a product carry on each day, with the one before and the list price.
+
+    The till lines reach back to before the message topic, so that old price changes can be dated.
+    """
+    columns = ["produit_id", "date", "quantite", "montant"]
+    sold = clean.withColumn("date", written_date("timestamp")).withColumn("produit_id", F.col("produit_id").cast("long")).select(*columns)
+    sold = sold.unionByName(till_lines.withColumn("date", F.to_date("sold_at")).select(*columns))
+    sold = sold.where("produit_id is not null and date is not null and quantite > 0 and montant > 0").where(is_finite("montant"))
+    prices = sold.groupBy("produit_id", "date", round_half_up(F.col("montant") / F.col("quantite")).alias("price")).count()
+    # Most sales first, then the lowest price.
+    days = prices.groupBy("produit_id", "date").agg(
+        F.min_by("price", F.struct(-F.col("count"), "price")).alias("unit_price"), F.sum("count").alias("sales_count"))
+    before = F.lag("unit_price").over(Window.partitionBy("produit_id").orderBy("date"))
+    listed = products.select(F.col("id").alias("produit_id"), F.col("prix").alias("list_price"))
+    return days.withColumn("previous_price", before).join(listed, "produit_id", "left").select(
+        "produit_id", "date", "unit_price", "sales_count", "previous_price", "list_price")
+
+
 def enrich_sales(clean: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every clean sale with current customer and product attributes from the master lists."""
     c = customers.select(
@@ -155,3 +189,26 @@ SELECT s."partition", s."offset", s.vente_id, s.client_id, s.produit_id, s.quant
        p.nom AS product_name, p.categorie AS product_category, p.prix AS list_price
 FROM clean s LEFT JOIN customers c ON c.id = s.client_id LEFT JOIN products p ON p.id = s.produit_id
 """
+
+RECOVER_UNPRICED_SALES_SQL = f"""
+SELECT "partition", "offset", vente_id, client_id, produit_id, quantite, prix,
+  CAST(round(CAST(quantite * prix AS DECIMAL(38, 6)), 2) AS DOUBLE) AS montant
+FROM ({DECODED_MESSAGES_SQL}) b JOIN products p ON p.id = b.produit_id
+WHERE vente_id IS NOT NULL AND quantite > 0 AND (montant IS NULL OR NOT isfinite(montant)) AND prix > 0 AND isfinite(prix)
+"""
+
+UNIT_PRICE_HISTORY_SQL = WITH_CLEAN_SQL + """,
+sold AS (
+  SELECT produit_id, sale_date AS date, quantite, montant FROM clean
+  UNION ALL SELECT produit_id, CAST(timezone('UTC', sold_at) AS DATE), quantite, montant FROM till_lines
+),
+prices AS (
+  SELECT produit_id, date, CAST(round(CAST(montant / quantite AS DECIMAL(38, 9)), 2) AS DOUBLE) AS price, count(*) AS n
+  FROM sold WHERE produit_id IS NOT NULL AND date IS NOT NULL AND quantite > 0 AND montant > 0 AND isfinite(montant) GROUP BY ALL
+),
+days AS (
+  SELECT produit_id, date, arg_min(price, (-n, price)) AS unit_price, CAST(sum(n) AS BIGINT) AS sales_count FROM prices GROUP BY ALL
+)
+SELECT produit_id, date, unit_price, sales_count, lag(unit_price) OVER (PARTITION BY produit_id ORDER BY date) AS previous_price, prix AS list_price
+FROM days LEFT JOIN products ON id = produit_id
+"""

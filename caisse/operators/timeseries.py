@@ -25,14 +25,16 @@ def hourly_series(clean: DataFrame) -> DataFrame:
         sum_cents("montant").alias("_cents"),
         F.sum(F.col("quantite").cast("long")).alias("_q"),
     )
-    grid = agg.agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi")).select(
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start")
-    )
-    return grid.join(agg, "hour_start", "left").select(
-        "hour_start",
-        F.coalesce("ventes_count", F.lit(0)).cast("long").alias("ventes_count"),
-        F.coalesce(from_cents("_cents"), F.lit(0.0)).alias("total_montant"),
-        F.coalesce("_q", F.lit(0)).cast("long").alias("total_quantite"),
+    # Each hour with sales brings the empty ones up to the next: a window over one row per hour.
+    following = F.coalesce(F.lead("hour_start").over(Window.orderBy("hour_start")) - F.expr("INTERVAL 1 HOUR"), F.col("hour_start"))
+    spans = agg.withColumn("_until", following)
+    filled = spans.select("*", F.posexplode(F.sequence("hour_start", "_until", F.expr("INTERVAL 1 HOUR"))).alias("_gap", "_hour"))
+    own = F.col("_gap") == 0
+    return filled.select(
+        F.col("_hour").alias("hour_start"),
+        F.when(own, F.col("ventes_count")).otherwise(F.lit(0)).cast("long").alias("ventes_count"),
+        F.when(own, F.coalesce(from_cents("_cents"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("total_montant"),
+        F.when(own, F.coalesce("_q", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("total_quantite"),
     )
 
 

@@ -232,7 +232,8 @@ def latest_commits(commits: DataFrame, group_id: str, at_or_before: dt.datetime
 
 def unread_messages(messages: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Envelope rows at or after the group's resume point; partitions without a commit from the start."""
-    resume = latest_commits(commits, group_id)
+    # One row per topic partition, whatever the number of messages and commits.
+    resume = F.broadcast(latest_commits(commits, group_id))
     joined = messages.join(resume, "partition", "left")
     return joined.where(
         F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
@@ -241,7 +242,7 @@ def unread_messages(messages: DataFrame, commits: DataFrame, group_id: str) -> D
 
 def committed_as_of(messages: DataFrame, commits: DataFrame, group_id: str, at: dt.datetime) -> DataFrame:
     """Envelope rows below the group's committed offset as of ``at``, one per (partition, offset)."""
-    cutoff = latest_commits(commits, group_id, at)
+    cutoff = F.broadcast(latest_commits(commits, group_id, at))  # one row per topic partition
     return (
         messages.join(cutoff, "partition", "inner")
         .where(F.col("offset") < F.col("resume_offset"))

@@ -175,6 +175,17 @@ def price_check(spark: SparkSession, folder: str) -> DataFrame:
     return master_data.price_check(tables.clean(spark, folder), tables.products(spark, folder))
 
 
+def recover_unpriced_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales without a usable amount, priced from the product list."""
+    return master_data.recover_unpriced_sales(tables.decoded(spark, folder), tables.products(spark, folder))
+
+
+def unit_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's unit price per day, from topic and till, to date price changes."""
+    return master_data.unit_price_history(
+        tables.clean(spark, folder), tables.read_table(spark, folder, "till_lines"), tables.products(spark, folder))
+
+
 def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
     return master_data.enrich_sales(
         tables.clean(spark, folder), tables.customers(spark, folder), tables.products(spark, folder)
