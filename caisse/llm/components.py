@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from caisse.llm.storage import stored
 
+EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node in the edges (``a``, ``b``); the component is its smallest node.
@@ -20,8 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, before = _measured(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _hang(both, edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges, after = _measured(_distinct(_hang(larger, larger)))
+        tasks = 1 + before[0] // EDGES_PER_TASK
+        larger = _hang(both, edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
+        edges, after = _measured(_hang(larger, larger).coalesce(tasks))
         if after == before:
             break
         before = after

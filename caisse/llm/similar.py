@@ -172,19 +172,20 @@ def _star_pairs(lists: DataFrame, round_: int, percent: int, partners: int = 4)
 
 def _open_groups(lists: DataFrame, percent: int) -> DataFrame:
     """All pairs between groups that may link, found by way of the token-group matrix."""
-    matrix = lists.groupBy("token", F.col("group").alias("other")).agg(F.lit(1).alias("_"))
-    spans = lists.groupBy(F.col("group").alias("other")).agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    overlap = lists.join(matrix, "token").where(F.col("group") > F.col("other")).groupBy("class", "size", "other").agg(F.count("*").alias("overlap"))
+    spans = lists.groupBy("group").agg(F.count_distinct("class").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))
+    ranked = lists.join(spans.select("group", F.struct("members", "group").alias("rank")), "group")
+    matrix = ranked.select("token", F.col("group").alias("other"), F.col("rank").alias("other_rank")).distinct()
+    # Members of the smaller group are the queries, so that a large group is opened and never asked about.
+    overlap = ranked.join(matrix, "token").where("rank < other_rank").groupBy("class", "size", "other").agg(F.count("*").alias("overlap"))
     # Within a group's range of sizes the least overlap is needed at one end, or at the farthest size that can link.
     size = F.col("size")
     low = F.greatest("low", F.ceil(percent * size / 100))
     high = F.least("high", F.floor(100 * size / percent))
     needed = F.least(_needed(size, low, percent), _needed(size, high, percent)) - 1
-    opened = overlap.join(spans, "other").where((low <= high) & (F.col("overlap") >= needed)).select("class", "other")
-    members = lists.select("token", F.col("group").alias("other"), F.col("class").alias("member"), F.col("size").alias("member_size"))
-    pairs = lists.join(opened, "class").join(members, ["token", "other"]).where(_can_link(size, F.col("member_size"), percent))
-    pairs = pairs.groupBy("class", "member", "size", "member_size").count()
-    return pairs.where(F.col("count") >= _needed(size, F.col("member_size"), percent)).select(F.col("class").alias("a"), F.col("member").alias("b"))
+    opened = overlap.join(spans.withColumnRenamed("group", "other"), "other").where((low <= high) & (F.col("overlap") >= needed))
+    members = lists.select(F.col("group").alias("other"), F.col("class").alias("member"), F.col("size").alias("member_size")).distinct()
+    pairs = opened.select("class", "size", "other").join(members, "other").where(_can_link(size, F.col("member_size"), percent))
+    return pairs.select(F.col("class").alias("a"), F.col("member").alias("b"))
 
 
 def link_similar(docs: DataFrame, keep: str = "doc_id", width: int = 5, percent: int = 80, rounds: int = 2) -> DataFrame:
