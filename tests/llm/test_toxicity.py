@@ -37,6 +37,22 @@ def test_learns_unknown_insults(spark):
     assert {r.doc_id for r in drop_toxic(docs, model).collect()} == {i for i, s in scored.items() if s < 0.5}
 
 
+def test_learns_stems_that_harmless_texts_also_hold(spark):
+    """Half of the harmless texts hold the made-up stem once, toxic ones in every tenth word."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(900):
+        toxic = int(i % 6 == 0)
+        words = [f"{rng.choice('bcdfg')}{rng.randrange(5000)}" for _ in range(rng.randrange(60, 120))]
+        for _ in range(len(words) // 10 if toxic else i % 2):
+            words.insert(rng.randrange(len(words)), "zorkel" + rng.choice(["", "s", "ing", "."]))
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = learn_toxicity(docs, spark.createDataFrame([(i, t) for i, _, t in rows if i < 600], "doc_id long, toxic int"))
+    scored = {r.doc_id: r.score for r in score_texts(docs, model, ["doc_id"]).collect()}
+    assert sum((scored[i] >= 0.5) == bool(t) for i, _, t in rows if i >= 600) >= 0.98 * 300
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 2.0), (2, "", None), (None, "you idiot!", 1.0), (4, "--- ... !!!", 0.0), (5, "word " * 100_000 + "you are a stupid moron", 0.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
