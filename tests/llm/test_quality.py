@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from caisse.llm.quality import learn_quality, score_quality
 
 
@@ -20,6 +22,23 @@ def test_learns_from_few_labels(spark):
     assert sum((scores[i] >= 0.5) == (i % 3 > 0) for i in range(120, 700)) >= 0.97 * 580
 
 
+def test_learns_from_every_unlabelled_document(spark):
+    """Made-up texts: a new word stands only in poor unlabelled documents, and in none of those with the smallest hashes."""
+    rng = random.Random(4)
+    rows = []
+    for i in range(900):
+        words = [f"{rng.choice('klmn')}{rng.choice('aeiou')}{rng.choice('rst')}" for _ in range(60)]
+        rows.append((i, " ".join(words if i % 3 else [w + "###" for w in words[:20]] * 2), "en", "src"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0) if i < 120 else None) for i in range(900)], "doc_id long, quality int")
+    early = {r.doc_id for r in docs.where("doc_id >= 120").orderBy(F.xxhash64("doc_id")).limit(120).collect()}
+    late = [i for i in range(120, 900, 3) if i not in early]
+    marked = docs.withColumn("text", F.when(F.col("doc_id").isin(late), F.concat("text", F.lit(" qqqq" * 10))).otherwise(F.col("text")))
+    fresh = docs.where("doc_id = 1").withColumn("text", F.concat("text", F.lit(" qqqq" * 10)))
+    plain, taught = (score_quality(fresh, learn_quality(d, labels, max_rows=120)).first().score for d in (docs, marked))
+    assert taught < plain
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, None, None), (1, "", None, "a"), (2, "x " * 50_000, "en", None)], "doc_id long, text string, lang string, source string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0), (None, 1)], "doc_id long, quality int")
