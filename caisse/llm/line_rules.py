@@ -1,8 +1,8 @@
 """Quality rules on lines that many documents of one host share.
 
 Navigation bars, notices and other boilerplate repeat across a host's documents. Lines are
-hashed after lower-casing and joining their words by single spaces; a line that too large a part
-of the host's different texts holds is removed, and documents left with little are rejected.
+hashed after lower-casing and joining their words by single spaces; a line that too many of the
+host's different texts hold is removed, and documents left with little are rejected.
 """
 
 from __future__ import annotations
@@ -98,12 +98,12 @@ def _describe(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa
     )
 
 
-def judge_lines(docs: DataFrame, keep: str, host: str, max_share: float = 0.1, min_documents: int = 20,
+def judge_lines(docs: DataFrame, keep: str, host: str, min_documents: int = 20,
                 min_left: float = 0.5, min_words: int = 50, text: str = "text") -> DataFrame:
     """Column ``keep``, the plain counts, ``removed`` (numbers of the lines to remove), ``n_left`` and two verdicts.
 
-    A line is removed when more than ``max_share`` of its host's different texts, and at least
-    ``min_documents``, hold it. ``base_failed`` marks texts under ``min_words`` words or with more
+    A line is removed when at least ``min_documents`` different texts of its host hold it, however
+    many texts the host has. ``base_failed`` marks texts under ``min_words`` words or with more
     than half of them in repeated triples; ``kept`` also asks that ``min_left`` of the words stay.
     Null and empty texts fail; rows without a host form one host of their own; repeated rows are
     each judged but count as one text.
@@ -114,8 +114,7 @@ def judge_lines(docs: DataFrame, keep: str, host: str, max_share: float = 0.1, m
     counts = ", ".join(f"{c} long" for c in COUNTS)
     lines = stored(map_texts(rows, _describe, f"_row long, _kept {kind}, _host string, _whole long, line long, number int, size long, {counts}"), "lines")
     holders = lines.where("line is not null").select("_host", "line", "_whole").distinct().groupBy("_host", "line").count()
-    sizes = lines.select("_host", "_whole").distinct().groupBy("_host").agg(F.count("*").alias("texts"))
-    common = holders.where(F.col("count") >= min_documents).join(sizes, "_host").where(F.col("count") > max_share * F.col("texts"))
+    common = holders.where(F.col("count") >= min_documents)
     marked = lines.join(common.select("_host", "line", F.lit(True).alias("common")), ["_host", "line"], "left")
     judged = marked.groupBy("_row").agg(
         F.first("_kept").alias(keep), *(F.first(c).alias(c) for c in COUNTS),

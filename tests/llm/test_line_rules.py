@@ -43,3 +43,10 @@ def test_shared_lines_go_and_depleted_documents_fail(spark):
     assert left.columns == docs.columns and left.count() == len(rows) - 1
     assert left.where(F.lower("text").contains("reserved")).select("doc_id").collect() == [(101,)]
     assert judge_lines(docs.limit(0), "doc_id", "source").count() == 0
+
+
+def test_shared_lines_go_from_large_hosts_too(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    rows = [(i, own(i) + ("\nsubscribe to our letter" if i < 25 else "\nseen less often" if i < 44 else ""), "large") for i in range(1000)]
+    judged = judge_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), "doc_id", "source")
+    assert {r.doc_id for r in judged.where("size(removed) > 0").collect()} == set(range(25))
