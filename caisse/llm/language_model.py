@@ -23,6 +23,8 @@ from caisse.sources.tables import read_table
 
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 BATCH_BYTES = 1 << 22
+#: Pair counts take one byte; those from this one on stand in full in a second, far shorter array.
+LARGE = 255
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -39,15 +41,6 @@ def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return (before & np.uint64(0xFFFFFFFF00000000)) | (tokens >> np.uint64(32))
 
 
-def quantise(counts: np.ndarray) -> np.ndarray:
-    """Counts in one byte: exact below 128, then in steps of an eighth of a doubling."""
-    return np.where(counts < 128, counts, np.minimum(128 + np.round(8 * np.log2(np.maximum(counts, 128) / 128)), 255)).astype(np.uint8)
-
-
-def restore(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes < 128, codes, 128 * 2.0 ** ((codes.astype(float) - 128) / 8))
-
-
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _row, data, offsets in text_blocks(batch, size=BATCH_BYTES):
@@ -66,11 +59,13 @@ def _store_counts(folder: str, kinds: dict[str, type]):
         for name, part in list(found):
             keys, counts = add_up(*map(np.concatenate, zip(*found.pop((name, part)))))
             save_array(folder, f"{name}-keys", part, keys)
-            save_array(folder, f"{name}-counts", part, quantise(counts) if name == "pair" else counts.astype(np.uint64))
+            save_array(folder, f"{name}-counts", part, np.minimum(counts, LARGE).astype(np.uint8) if name == "pair" else counts.astype(np.uint64))
             classes = np.array([len(counts), counts.sum(), *(np.count_nonzero(counts == k) for k in range(1, 5))], np.int64)
             yield pa.RecordBatch.from_arrays([pa.array([f"{name}-sizes"]), pa.array([-1], pa.int32()), pa.array([classes.tobytes()], pa.binary()), pa.array([b""], pa.binary())],
                                              ["name", "part", "keys", "counts"])
             if name == "pair":
+                save_array(folder, "large-keys", part, keys[counts >= LARGE])
+                save_array(folder, "large-counts", part, counts[counts >= LARGE].astype(np.uint64))
                 left = (keys >> np.uint64(32)).astype(np.uint32)
                 first = np.flatnonzero(np.concatenate([[True], left[1:] != left[:-1]]))
                 save_array(folder, "context-keys", part, left[first])
@@ -113,7 +108,11 @@ class LanguageModel:
             at = np.minimum(np.searchsorted(known, own), len(known) - 1)
             hit = known[at] == own
             counts = map_array(self.folder, f"{name}-counts", part)[at[hit]]
-            found[order[cuts[part] : cuts[part + 1]][hit]] = (restore(counts) if name == "pair" else counts).reshape(-1, width)
+            if name == "pair" and (large := counts == LARGE).any():
+                place = np.searchsorted(map_array(self.folder, "large-keys", part), own[hit][large])
+                counts = counts.astype(np.uint64)
+                counts[large] = map_array(self.folder, "large-counts", part)[place]
+            found[order[cuts[part] : cuts[part + 1]][hit]] = counts.reshape(-1, width)
         return found if width > 1 else found[:, 0]
 
     def log_probability(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from caisse.llm.language_model import START, _tokens, quantise, restore, score_texts, train
+from caisse.llm.language_model import START, _pairs, _tokens, score_texts, train
 
 
 def make_texts(seed, count):
@@ -49,10 +49,18 @@ def test_probabilities_sum_to_one(spark):
         assert total == pytest.approx(1 - 10 ** model.log_probability(np.array([before]), np.array([99], np.uint64))[0], abs=1e-6)
 
 
-def test_empty_tables_and_quantised_counts(spark):
+def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = score_texts(docs, train(docs.limit(0)), ["doc_id"]).first()
     assert (row.n_known, row.base_score, row.score) == (0, 0.0, 0.0)
     assert score_texts(docs.limit(0), train(docs), ["doc_id"]).count() == 0
-    counts = np.array([1, 2, 127, 128, 5000, 10**6])
-    assert np.allclose(restore(quantise(counts)), counts, rtol=0.05) and (restore(quantise(counts[:4])) == counts[:4]).all()
+
+
+def test_pair_counts_are_exact(spark):
+    counts = [1, 2, 127, 128, 254, 255, 256, 350, 5000, 70_000]
+    model = train(spark.createDataFrame([(f"left{n} right{n} " * n,) for n in counts], "text string"))
+    for n in counts:
+        data = f"left{n} right{n}".encode()
+        tokens, before, _first = _tokens(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+        assert model.look_up("pair", _pairs(before, tokens))[1] == n
+        assert model.log_probability(before, tokens)[1] <= 0
