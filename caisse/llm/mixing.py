@@ -112,7 +112,8 @@ def mix_sources(laid: DataFrame, sources: DataFrame, block_words: int = 64, shar
     start = F.greatest("begin", F.col("block") * block_words)
     cut = pieces.withColumns({"first": start - F.col("begin") + 1, "offset": start - F.col("block") * block_words,
                               "words": F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block_words) - start})
-    return cut.join(_slots(sources, block_words, shard_blocks), ["source_no", "block"])
+    # Both sides grow with the corpus, so neither may be broadcast, however well its file compresses.
+    return cut.join(_slots(sources, block_words, shard_blocks).hint("merge"), ["source_no", "block"])
 
 
 def mixed_texts(docs: DataFrame, weight: Column, most: int = 3, keep: str = "doc_id", block_words: int = 64, shard_blocks: int = 1 << 16) -> DataFrame:
@@ -133,4 +134,4 @@ def mix_report(spark: SparkSession, folder: str) -> DataFrame:
     laid, sources = lay_out(measured, cyclic_weights(5, 2, 1))
     taken = mix_sources(laid, sources).groupBy("source_no", "begin").agg(F.sum("words").alias("taken"))
     found = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0)
-    return laid.join(taken, ["source_no", "begin"], "left").select("doc_id", "size", "source_size", "target", found.alias("taken"))
+    return laid.join(taken.hint("merge"), ["source_no", "begin"], "left").select("doc_id", "size", "source_size", "target", found.alias("taken"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from functools import lru_cache
 
 import numpy as np
@@ -44,7 +45,7 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def save_array(folder: str, name: str, part: int, array: np.ndarray) -> None:
     """Write a file in one step, so a repeated task leaves the same whole file."""
     path = os.path.join(folder, f"{name}-{part}.npy")
-    own = f"{path}.{os.getpid()}"
+    own = f"{path}.{uuid.uuid4().hex}"
     with open(own, "wb") as file:
         np.save(file, array)
     os.replace(own, path)
