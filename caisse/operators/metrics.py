@@ -38,13 +38,18 @@ def monthly_sales(clean: DataFrame, processed_at: dt.datetime | Column | None =
     month of two years is one group); other keys give finer or coarser grains.
     """
     agg = clean.groupBy(*keys).agg(*_money_aggs(), F.count_distinct("client_id").alias("clients_uniques"))
-    return agg.select(
+    return monthly_table(agg, run_time(processed_at), keys)
+
+
+def monthly_table(sums: DataFrame, processed_at: Column | str, keys: tuple[str, ...] = ("categorie", "pays", "mois")) -> DataFrame:
+    """The monthly table from each group's count, cents and customers."""
+    return sums.select(
         *keys,
         F.col("_n").alias("nombre_ventes"),
         from_cents("_cents").alias("chiffre_affaires"),
         mean_half_up("_cents", "_n").alias("panier_moyen"),
         "clients_uniques",
-        run_time(processed_at).alias("processed_at"),
+        (F.col(processed_at) if isinstance(processed_at, str) else processed_at).alias("processed_at"),
     )
 
 
@@ -55,24 +60,37 @@ def monthly_sales_by_product(clean: DataFrame) -> DataFrame:
 
 def product_summary(clean: DataFrame) -> DataFrame:
     """Count, revenue and mean quantity (half up to 2 places) per product name and category."""
-    agg = clean.groupBy("produit_nom", "categorie").agg(
+    return product_table(product_sums(clean)).orderBy(*by_revenue("revenue_total", "produit_nom", "categorie"))
+
+
+def product_sums(clean: DataFrame) -> DataFrame:
+    """Sums behind the product table, which can be added up over batches of sales."""
+    return clean.groupBy("produit_nom", "categorie").agg(
         *_money_aggs(), F.sum("quantite").alias("_q"), F.count("quantite").alias("_qn")
     )
-    return agg.select(
+
+
+def product_table(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "produit_nom",
         "categorie",
         F.col("_n").alias("ventes_count"),
         from_cents("_cents").alias("revenue_total"),
         mean_half_up(F.col("_q") * 100, "_qn").alias("quantite_moyenne"),
-    ).orderBy(*by_revenue("revenue_total", "produit_nom", "categorie"))
+    )
 
 
 def hourly_sales(clean: DataFrame) -> DataFrame:
     """Count and revenue per hour of day across all dates, hour ascending (null first)."""
-    agg = clean.groupBy("heure").agg(*_money_aggs())
-    return agg.select(
-        "heure", F.col("_n").alias("ventes_count"), from_cents("_cents").alias("revenue_total")
-    ).orderBy(F.col("heure").asc_nulls_first())
+    return hourly_table(hourly_sums(clean)).orderBy(F.col("heure").asc_nulls_first())
+
+
+def hourly_sums(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("heure").agg(*_money_aggs())
+
+
+def hourly_table(sums: DataFrame) -> DataFrame:
+    return sums.select("heure", F.col("_n").alias("ventes_count"), from_cents("_cents").alias("revenue_total"))
 
 
 def top_products(clean: DataFrame, k: int = 10) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from caisse.operators import metrics
 from caisse.operators.clean import clean_sales, quarantine
 from caisse.operators.decode import decode_messages, stamp_ingestion, to_bronze
-from caisse.plans import incremental, jobs
+from caisse.plans import cycle, incremental, jobs, upkeep
 from caisse.session import scratch_dir
 from caisse.sources import tables
 from caisse.sources.sinks import publish_table, read_table, write_table
@@ -130,6 +130,29 @@ def monthly_incremental_refresh(spark: SparkSession, folder: str,
     return incremental.read_monthly_table(spark, path)
 
 
+def incremental_cycle(spark: SparkSession, folder: str, runs: int = 4, root: str | None = None) -> DataFrame:
+    """Successive overlapping batches, one of them twice, taken into the five published tables; their rows and revenue.
+
+    The tables go to ``root``, or to a new folder without one.
+    """
+    root = root or scratch_dir(spark, "published")
+    messages = tables.messages(spark, folder)
+    if messages.isEmpty():
+        cycle.run_cycle(spark, messages, root)
+        return cycle.table_totals(spark, root)
+    windows = overlapping_windows(*broker_span(messages), runs)
+    for start, end in windows + windows[1:2]:
+        cycle.run_cycle(spark, incremental.broker_window(messages, start, end), root)
+    return cycle.table_totals(spark, root)
+
+
+def table_upkeep(spark: SparkSession, folder: str, first_live: dt.date = dt.date(2025, 1, 1), runs: int = 5) -> DataFrame:
+    """Tables that several cycles filled, with sales before ``first_live`` archived and small files merged."""
+    root = scratch_dir(spark, "upkeep")
+    incremental_cycle(spark, folder, runs, root)
+    return upkeep.tidy_tables(spark, root, first_live)
+
+
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Split decoded messages into the clean table and a quarantine table with reasons."""
     root = scratch_dir(spark, "quarantine")
