@@ -51,6 +51,11 @@ def utc_hour_start(instant: Column | str) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
+def utc_date(instant: Column | str) -> Column:
+    """The UTC date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant).cast("timestamp")) / F.lit(86_400_000_000)).cast("int"))
+
+
 def weekday_name(date: Column | str) -> Column:
     """Full English weekday name of a date."""
     return F.date_format(_col(date), "EEEE")

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caisse.functions.eventtime import written_date
+from caisse.functions.medians import exact_medians
+from caisse.functions.money import sum_cents
 from caisse.operators.clean import WITH_CLEAN_SQL
 
 BASKET = ["client_id", "sale_date"]
@@ -58,6 +60,36 @@ def product_affinity(clean: DataFrame, chunk: int = 64) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
 
 
+def basket_size_report(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """Mean and median number of products and amount per basket, by customer segment and month.
+
+    All sales of one customer on one date are a basket, whether their product is known or not. The segment
+    is the customer list's; customers without one form a group of their own.
+    """
+    sales = clean.select("client_id", written_date("timestamp").alias("sale_date"), "produit_id", "montant").where("client_id is not null and sale_date is not null")
+    lines = sales.groupBy(*BASKET, "produit_id").agg(sum_cents("montant").alias("_cents"))
+    sizes = lines.groupBy(*BASKET).agg(F.count("produit_id").alias("products"), F.sum("_cents").cast("long").alias("cents"))
+    segments = customers.select(F.col("id").alias("client_id"), "segment")
+    keys = ["segment", "annee", "mois"]
+    baskets = sizes.join(segments, "client_id", "left").select("segment", F.year("sale_date").alias("annee"), F.month("sale_date").alias("mois"), "products", "cents")
+    means = baskets.groupBy(*keys).agg(F.count("*").alias("baskets"), F.avg("products").alias("mean_products"), (F.sum("cents") / F.count("*") / 100).alias("mean_amount"))
+    out = means
+    for value, name in (("products", "median_products"), ("cents", "median_cents")):
+        medians = exact_medians(baskets, keys, value, name)
+        out = out.join(medians, [out[k].eqNullSafe(medians[k]) for k in keys]).select(*[out[c] for c in out.columns], name)
+    return out.select(*keys, "baskets", "mean_products", "median_products", "mean_amount", (F.col("median_cents") / 100).alias("median_amount"))
+
+
+BASKET_SIZE_REPORT_SQL = WITH_CLEAN_SQL.rstrip() + """,
+baskets AS (
+  SELECT client_id, sale_date, COUNT(DISTINCT produit_id) AS products, CAST(SUM(CAST(montant AS DECIMAL(18, 2))) AS DOUBLE) AS amount
+  FROM clean WHERE client_id IS NOT NULL AND sale_date IS NOT NULL GROUP BY client_id, sale_date)
+SELECT segment, CAST(year(sale_date) AS INTEGER) AS annee, CAST(month(sale_date) AS INTEGER) AS mois, COUNT(*) AS baskets,
+       avg(products) AS mean_products, median(products) AS median_products, avg(amount) AS mean_amount, median(amount) AS median_amount
+FROM baskets LEFT JOIN customers ON id = client_id GROUP BY ALL
+"""
+
+
 def frequent_product_sets(clean: DataFrame, min_share: float = 0.001, min_count: int = 2,
                           chunk: int = 64) -> DataFrame:
     """Sets of 1 to 3 products contained in at least s baskets, s = max(min_count, ceil(min_share x baskets)).

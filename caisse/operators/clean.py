@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caisse.functions.eventtime import event_instant, utc_hour, weekday_name, written_date
+from caisse.functions.eventtime import event_instant, utc_date, utc_hour, weekday_name, written_date
 from caisse.functions.money import is_finite, round_half_up
 from caisse.operators.decode import DECODED_MESSAGES_SQL, DECODED_WITH_RAW_SQL, run_time
 from caisse.schemas import DECODED_FIELDS, PAYLOAD_COLUMNS, names
@@ -105,6 +105,26 @@ def quarantine(bronze_with_value: DataFrame) -> DataFrame:
     )
 
 
+def quality_history(bronze: DataFrame) -> DataFrame:
+    """How many messages arrived on each UTC date, how many were repeated, and why others were rejected.
+
+    Days without messages between the first and the last have zeros. Rows are counted per message first.
+    """
+    reason = F.coalesce(rejection_reason(), F.lit("clean"))
+    messages = bronze.select(utc_date("kafka_timestamp").alias("arrival_date"), "partition", "offset", reason.alias("reason"))
+    counted = messages.groupBy(*messages.columns).agg(F.count("*").alias("rows"))
+    sums = {"message_count": F.col("rows"), "repeated_rows": F.col("rows") - 1}
+    sums |= {name: F.when(F.col("reason") == name, F.col("rows")).otherwise(0) for name in QUARANTINE_REASONS}
+    sums["clean_count"] = F.when(F.col("reason") == "clean", F.col("rows")).otherwise(0)
+    days = counted.groupBy("arrival_date").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    # Each day brings the empty ones up to the next: a window over one row per day.
+    until = F.coalesce(F.date_sub(F.lead("arrival_date").over(Window.orderBy("arrival_date")), 1), F.col("arrival_date"))
+    filled = days.withColumn("_until", until).select("*", F.posexplode(F.sequence("arrival_date", "_until")).alias("_gap", "_date"))
+    counts = [F.when(F.col("_gap") == 0, F.col(name)).otherwise(0).alias(name) for name in sums]
+    return filled.select(F.col("_date").alias("arrival_date"), *counts).withColumn(
+        "clean_percent", F.try_divide(F.col("clean_count") * 100.0, F.col("message_count")))
+
+
 # Rules of the strict cleaning, each counted on its own in the rejection report.
 STRICT_RULES = ["negative_amount", "null_amount", "non_finite_amount", "null_customer", "non_positive_quantity"]
 
@@ -233,3 +253,16 @@ BRONZE_ROWS_SQL = f"""
 WITH decoded AS ({DECODED_MESSAGES_SQL})
 SELECT *, {WRITTEN_DATE_SQL} AS jour FROM decoded
 """
+
+QUALITY_HISTORY_SQL = f"""
+WITH rejected AS ({QUARANTINE_SQL}),
+arrived AS (
+  SELECT CAST("timestamp" AS DATE) AS day, COUNT(*) AS n, COUNT(*) - COUNT(DISTINCT ("partition", "offset")) AS repeated FROM sale_messages GROUP BY day),
+reasons AS (SELECT CAST(kafka_timestamp AS DATE) AS day, {", ".join(f"count_if(reason = '{r}') AS {r}" for r in QUARANTINE_REASONS)} FROM rejected GROUP BY day),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM arrived)
+SELECT day AS arrival_date, coalesce(n, 0) AS message_count, coalesce(repeated, 0) AS repeated_rows,
+       {", ".join(f"coalesce({r}, 0) AS {r}" for r in QUARANTINE_REASONS)},
+       coalesce(n, 0) - {" - ".join(f"coalesce({r}, 0)" for r in QUARANTINE_REASONS)} AS clean_count,
+       CASE WHEN n > 0 THEN (n - {" - ".join(f"coalesce({r}, 0)" for r in QUARANTINE_REASONS)}) * 100.0 / n END AS clean_percent
+FROM days LEFT JOIN arrived USING (day) LEFT JOIN reasons USING (day)
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caisse.functions.eventtime import written_date
+from caisse.functions.eventtime import utc_date, written_date
 from caisse.functions.money import cents, is_finite, round_half_up
 from caisse.operators.clean import WITH_CLEAN_SQL
 from caisse.operators.decode import DECODED_MESSAGES_SQL
@@ -113,7 +113,7 @@ def unit_price_history(clean: DataFrame, till_lines: DataFrame, products: DataFr
     """
     columns = ["produit_id", "date", "quantite", "montant"]
     sold = clean.withColumn("date", written_date("timestamp")).withColumn("produit_id", F.col("produit_id").cast("long")).select(*columns)
-    sold = sold.unionByName(till_lines.withColumn("date", F.to_date("sold_at")).select(*columns))
+    sold = sold.unionByName(till_lines.withColumn("date", utc_date("sold_at")).select(*columns))
     sold = sold.where("produit_id is not null and date is not null and quantite > 0 and montant > 0").where(is_finite("montant"))
     prices = sold.groupBy("produit_id", "date", round_half_up(F.col("montant") / F.col("quantite")).alias("price")).count()
     # Most sales first, then the lowest price.

@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caisse.functions.eventtime import utc_date
 from caisse.operators import metrics
 from caisse.operators.clean import BRONZE_ROWS_SQL, CLEAN_SALES_COLUMNS_SQL, clean_sales
 from caisse.operators.decode import to_bronze
@@ -82,7 +83,7 @@ def read_bronze_table(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 def with_message_day(clean: DataFrame) -> DataFrame:
     """Clean sales with the broker date that the stored table is partitioned by."""
-    return clean.withColumn("jour_message", F.to_date("kafka_timestamp"))
+    return clean.withColumn("jour_message", utc_date("kafka_timestamp"))
 
 
 def upsert_clean(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "parquet",

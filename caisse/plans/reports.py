@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from caisse.operators import clean, customers, dedupe, encode, master_data, metrics, presentation, reconcile
-from caisse.operators import baskets, forecast, refunds_channels, sketches, timeseries
+from caisse.operators import baskets, forecast, loyalty, recommend, refunds_channels, sketches, spelling, timeseries
+from caisse.operators.decode import decode_messages as decode_payloads
 from caisse.sources import tables
 
 
@@ -248,3 +249,43 @@ def refund_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_sales(spark: SparkSession, folder: str) -> DataFrame:
     return refunds_channels.channel_sales(tables.messages(spark, folder))
+
+
+def conformed_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales in which every product, category, country and segment has one spelling."""
+    return spelling.conformed_sales(tables.clean(spark, folder))
+
+
+def customer_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each customer had which country and segment; the customer list only knows the current ones."""
+    return loyalty.attribute_history(tables.clean(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str, before: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Ten products for every customer to buy next, learned from sales before a date."""
+    return recommend.recommend_products(tables.clean(spark, folder), before)
+
+
+def customer_reactivation(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who came back after a gap of more than three times their usual one."""
+    return loyalty.reactivations(tables.clean(spark, folder))
+
+
+def basket_size_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How large baskets are in each segment and month."""
+    return baskets.basket_size_report(tables.clean(spark, folder), tables.customers(spark, folder))
+
+
+def double_counted_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's revenue comes from messages stored or sent more than once."""
+    return dedupe.double_counted_revenue(decode_payloads(tables.messages(spark, folder), keep_raw=True))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first month bought again later."""
+    return loyalty.cohort_retention(tables.clean(spark, folder))
+
+
+def quality_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Data quality per day of arrival."""
+    return clean.quality_history(tables.decoded(spark, folder))
