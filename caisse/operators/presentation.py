@@ -1,14 +1,15 @@
 """Shares, text bars and labels that the run report and the dashboard show.
 
-Totals and maxima are scalar subqueries over the (small) aggregate being
-displayed; nothing is collected to the driver.
+Totals and maxima are windows over the (small) aggregate being displayed, so it
+is computed once; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caisse.functions.money import cents
 from caisse.operators.metrics import (
     CATEGORY_REVENUE_SQL,
     DAILY_SALES_SQL,
@@ -20,23 +21,28 @@ from caisse.operators.metrics import (
 
 def share_of_total(df: DataFrame, value: str, name: str = "share_percent") -> DataFrame:
     """Each row's percent of the column total; 0 for every row when the total is not positive."""
-    total = df.select(F.sum(value)).scalar()
+    total = F.sum(value).over(Window.partitionBy())
     return df.withColumn(name, F.when(total > 0, F.col(value) * 100.0 / total).otherwise(F.lit(0.0)))
 
 
-def scale_to_max(df: DataFrame, value: str, width: int, scale_by: DataFrame | None = None,
-                 name: str = "bar_length") -> DataFrame:
-    """Bar length: value x width / max, truncated toward zero; the value itself truncated when max <= 0.
+def _whole(amount: Column, by: Column) -> Column:
+    """Quotient of whole numbers, truncated toward zero; null without a divisor."""
+    return (amount - amount % by) / by
 
-    ``scale_by`` gives the rows whose maximum sets the scale (default: ``df``).
+
+def bar_length(value: str, top: Column, width: int) -> Column:
+    """Value x width / top, truncated toward zero; the value itself truncated when ``top`` is not positive.
+
+    Amounts are divided as whole cents, so that the largest always gets the full width.
     """
-    top = (scale_by if scale_by is not None else df).select(F.max(value)).scalar()
-    scaled = F.when(top > 0, F.col(value) * F.lit(width) / top).otherwise(F.col(value))
-    return df.withColumn(name, _trunc(scaled))
+    own, most = cents(value).cast("long"), cents(top).cast("long")
+    whole = _whole(own * width, F.when(most > 0, most))
+    return F.coalesce(whole, _whole(own, F.lit(100))).cast("int")
 
 
-def _trunc(col):
-    return F.when(col >= 0, F.floor(col)).otherwise(F.ceil(col)).cast("int")
+def scale_to_max(df: DataFrame, value: str, width: int, name: str = "bar_length") -> DataFrame:
+    """Text bars of at most ``width`` characters for the rows of a small result, scaled by its largest value."""
+    return df.withColumn(name, bar_length(value, F.max(value).over(Window.partitionBy()), width))
 
 
 def category_bars(category_revenue: DataFrame, width: int = 50) -> DataFrame:
@@ -47,14 +53,9 @@ def category_bars(category_revenue: DataFrame, width: int = 50) -> DataFrame:
 
 def daily_bars(daily: DataFrame, n: int = 10, width: int = 40) -> DataFrame:
     """The earliest n dates with bars scaled by the best day over all dates; no rows when that is not positive."""
-    dated = daily.where(F.col("date").isNotNull())
-    top = dated.select(F.max("daily_revenue")).scalar()
-    first = dated.orderBy("date").limit(n)
-    return (
-        first.where(top > 0)
-        .select("date", "daily_revenue", _trunc(F.col("daily_revenue") * F.lit(width) / top).alias("bar_length"))
-        .orderBy("date")
-    )
+    dated = daily.where(F.col("date").isNotNull()).withColumn("_top", F.max("daily_revenue").over(Window.partitionBy()))
+    first = dated.orderBy("date").limit(n).where(F.col("_top") > 0)
+    return first.select("date", "daily_revenue", bar_length("daily_revenue", F.col("_top"), width).alias("bar_length")).orderBy("date")
 
 
 def hourly_bars(hourly: DataFrame, width: int = 50) -> DataFrame:
@@ -88,8 +89,11 @@ def preview(df: DataFrame, columns: list[str], n: int = 5) -> DataFrame:
     return df.select(*columns).limit(n)
 
 
-# Reference SQL (DuckDB) for the displayed series, over sale_messages.
-_TRUNC = "CAST(trunc({x}) AS INTEGER)"
+# Reference SQL (DuckDB) for the displayed series, over sale_messages. Bars are computed in whole cents.
+def _bar_sql(value: str, width: int) -> str:
+    value, top = f"CAST(round({value} * 100) AS BIGINT)", "CAST(round(top * 100) AS BIGINT)"
+    return f"CAST(CASE WHEN top > 0 THEN {value} * {width} // {top} ELSE {value} // 100 END AS INTEGER)"
+
 
 SEGMENT_SHARE_SQL = f"""
 WITH seg AS ({SEGMENT_REPORT_SQL}), t AS (SELECT sum(segment_revenue) AS total FROM seg)
@@ -101,22 +105,20 @@ FROM seg, t
 CATEGORY_BARS_SQL = f"""
 WITH c AS ({CATEGORY_REVENUE_SQL}), m AS (SELECT max(total_revenue) AS top FROM c)
 SELECT categorie, total_revenue,
-       CASE WHEN top > 0 THEN {_TRUNC.format(x="total_revenue * 50 / top")}
-            ELSE {_TRUNC.format(x="total_revenue")} END AS bar_length
+       {_bar_sql("total_revenue", 50)} AS bar_length
 FROM c, m
 """
 
 DAILY_BARS_SQL = f"""
 WITH d AS ({DAILY_SALES_SQL}), m AS (SELECT max(daily_revenue) AS top FROM d WHERE "date" IS NOT NULL)
-SELECT "date", daily_revenue, {_TRUNC.format(x="daily_revenue * 40 / top")} AS bar_length
+SELECT "date", daily_revenue, {_bar_sql("daily_revenue", 40)} AS bar_length
 FROM d, m WHERE "date" IS NOT NULL AND top > 0 ORDER BY "date" LIMIT 10
 """
 
 HOURLY_BARS_SQL = f"""
 WITH h AS ({HOURLY_SALES_SQL}), m AS (SELECT max(revenue_total) AS top FROM h)
 SELECT 'Hour ' || coalesce(CAST(heure AS VARCHAR), 'None') AS label, heure, revenue_total,
-       CASE WHEN top > 0 THEN {_TRUNC.format(x="revenue_total * 50 / top")}
-            ELSE {_TRUNC.format(x="revenue_total")} END AS bar_length
+       {_bar_sql("revenue_total", 50)} AS bar_length
 FROM h, m
 """
 
@@ -131,7 +133,6 @@ WITH t AS (
   ORDER BY revenue_total DESC, produit_nom ASC NULLS LAST, categorie ASC NULLS LAST LIMIT 5
 ), m AS (SELECT max(revenue_total) AS top FROM t)
 SELECT substr(produit_nom, 1, 20) AS label, produit_nom, categorie, revenue_total,
-       CASE WHEN top > 0 THEN {_TRUNC.format(x="revenue_total * 50 / top")}
-            ELSE {_TRUNC.format(x="revenue_total")} END AS bar_length
+       {_bar_sql("revenue_total", 50)} AS bar_length
 FROM t, m
 """

@@ -25,7 +25,7 @@ from caisse.operators import metrics
 from caisse.operators.clean import BRONZE_ROWS_SQL, CLEAN_SALES_COLUMNS_SQL, clean_sales
 from caisse.operators.decode import to_bronze
 from caisse.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, CLEAN_FIELDS, CLEAN_SCHEMA, MONTHLY_SCHEMA, names
-from caisse.session import scratch_dir
+from caisse.session import checkpoint_root, scratch_dir
 from caisse.sources.sinks import remove_own_folder, require_layout, try_read_table, write_counted, write_table
 
 # How the stored tables are partitioned, whether a run replaces or only extends them. A message's
@@ -95,7 +95,9 @@ def upsert_clean(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "p
     changes nothing but its run times.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
-    incoming = with_message_day(clean_sales(to_bronze(batch, at), at).dropDuplicates(IDENTITY))
+    checkpoint_root(spark)
+    # Decoded once, for the list of days, the comparison and the write.
+    incoming = with_message_day(clean_sales(to_bronze(batch, at), at).dropDuplicates(IDENTITY)).checkpoint()
     if fmt == "delta":
         _delta_merge(spark, incoming, path)
         return
@@ -117,8 +119,7 @@ def _replace_partitions(spark: SparkSession, rows: DataFrame, path: str, fmt: st
     write_table(rows, staging, fmt, "overwrite", layout)
     staged = try_read_table(spark, staging, fmt)
     if staged is not None:  # without rows there is no partition to replace
-        writer = staged.select(*rows.columns).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*layout).save(path)
+        write_table(staged.select(*rows.columns), path, fmt, "overwrite", layout, {"partitionOverwriteMode": "dynamic"})
     remove_own_folder(spark, staging)
 
 

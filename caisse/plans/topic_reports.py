@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caisse.operators import quality, topic_checks
 from caisse.operators.clean import clean_sales
-from caisse.session import checkpoint_root
 from caisse.operators.decode import decode_messages
 from caisse.sources import tables
 from caisse.sources.topic import EARLIEST, LATEST, read_offset_range as offset_range
@@ -55,15 +54,9 @@ def bronze_as_of(spark: SparkSession, folder: str,
 
 
 def _layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Bronze rows and clean sales, as the silver job sees them.
-
-    Bronze is materialised once (in the job it is a stored table), so the
-    reports parse each payload once and scan the stored rows instead.
-    """
-    at = dt.datetime.now(dt.timezone.utc)
-    checkpoint_root(spark)
-    bronze = tables.bronze(spark, folder, at).checkpoint()
-    return {"bronze": bronze, "silver": clean_sales(bronze, at)}
+    """Bronze rows and clean sales, as the silver job sees them. Reports scan each at most twice."""
+    bronze = tables.bronze(spark, folder, dt.datetime.now(dt.timezone.utc))
+    return {"bronze": bronze, "silver": clean_sales(bronze)}
 
 
 def table_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,27 @@ from pyspark.sql import functions as F
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> None:
     """Write a DataFrame as a table; an empty DataFrame still writes its schema."""
+    _save(_gathered(df, partition_by), path, fmt, mode, partition_by, options)
+
+
+def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+                  partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> int:
+    """Write and return the number of rows written, counted by the write itself."""
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    rows = _gathered(df, partition_by).observe(obs, F.count(F.lit(1)).alias("rows"))
+    _save(rows, path, fmt, mode, partition_by, options)
+    return int(obs.get.get("rows", 0) or 0)
+
+
+def _gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of a partition brought together, or each task would write a file for every partition it meets.
+
+    Large partitions are split over several tasks and files.
+    """
+    return df.hint("rebalance", *map(F.col, partition_by)) if partition_by else df
+
+
+def _save(df: DataFrame, path: str, fmt: str, mode: str, partition_by: Sequence[str], options: Mapping[str, str] | None) -> None:
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -28,14 +49,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     writer.save(path)
 
 
-def write_counted(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                  partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> int:
-    """Write and return the number of rows written, counted by the write itself."""
-    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, fmt, mode, partition_by, options)
-    return int(obs.get.get("rows", 0) or 0)
-
-
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
 
@@ -92,9 +105,11 @@ def publish_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
 
 def require_layout(stored: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Refuse to add to a table of files that new partitions would hide from readers."""
-    folders = [takewhile(lambda part: "=" in part, file.split("/")[-2::-1]) for file in stored.inputFiles()[:1]]
-    found = {part.split("=")[0] for parts in folders for part in parts}
-    if found != set(partition_by) and stored.head(1):
+    some = stored.select("_metadata.file_path").first()
+    if some is None:
+        return
+    found = {part.split("=")[0] for part in takewhile(lambda part: "=" in part, some["file_path"].split("/")[-2::-1])}
+    if found != set(partition_by):
         raise ValueError(f"{path} is stored by {sorted(found) or 'no partitions'}, not by {list(partition_by)}; publish it anew first")
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from caisse.operators import metrics
+from caisse.operators import metrics, presentation
 from caisse.operators.clean import clean_sales, quarantine, rejection_report
 from caisse.operators.decode import decode_messages, to_bronze
 from helpers import envelope, sale
@@ -112,3 +112,13 @@ def test_same_month_of_two_years_is_one_group_and_ties_are_ordered(spark):
     assert len(monthly) == 1 and monthly[0].nombre_ventes == 2 and monthly[0].chiffre_affaires == 10.0
     cats = [r.categorie for r in metrics.category_revenue(clean).collect()]
     assert cats == ["Mode", "Sport"]
+
+
+def test_the_largest_amount_gets_the_full_bar(spark):
+    amounts = [k / 100 for k in range(1, 3000, 7)]
+    rows = spark.createDataFrame([(a, a) for a in amounts], "g double, v double")
+    for top in amounts[::20]:
+        found = {r.v: r.bar_length for r in presentation.scale_to_max(rows.where(F.col("v") <= top), "v", 50).collect()}
+        assert found == {a: round(a * 100) * 50 // round(top * 100) for a in amounts if a <= top}
+    negative = spark.createDataFrame([(-2.5,), (-0.99,)], "v double")
+    assert sorted(r.bar_length for r in presentation.scale_to_max(negative, "v", 50).collect()) == [-2, 0]

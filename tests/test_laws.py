@@ -82,8 +82,11 @@ def test_approximate_quantiles_within_rank_error(spark, sf001):
         for p, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
-            # The nearest rank is at most half a position away: the best any single value can do.
-            assert min(abs(r - p * n) for r in (lo, hi)) <= max(0.01 * n, 0.5) + 1e-9 or lo <= p * n <= hi
+            # Within 1% of the ranks; where no rank lies that close, the next one below or above.
+            if any(abs(r - p * n) <= 0.01 * n + 1e-9 for r in range(1, n + 1)):
+                assert lo - 0.01 * n - 1e-9 <= p * n <= hi + 0.01 * n + 1e-9
+            else:
+                assert any(lo <= r <= hi for r in (math.floor(p * n), math.ceil(p * n)))
 
 
 def test_heavy_hitters_are_exact(spark, sf001):

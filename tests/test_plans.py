@@ -10,7 +10,7 @@ def _plan(df):
 def test_reports_read_only_the_payload_column(spark, sf001):
     for query in (reports.monthly_sales, reports.category_revenue, reports.hourly_sales):
         plan = _plan(query(spark, sf001))
-        assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan, plan
+        assert "ReadSchema: struct<value:binary>" in plan, plan
 
 
 def test_reports_run_without_python(spark, sf001):
@@ -19,7 +19,7 @@ def test_reports_run_without_python(spark, sf001):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_json_is_parsed_once_and_after_the_spread(spark, sf001):
+def test_json_is_parsed_once_where_it_is_read(spark, sf001):
     plan = _plan(reports.monthly_sales(spark, sf001))
     assert plan.count("from_json") == 1
-    assert plan.index("from_json") < plan.index("REPARTITION_BY_NUM")
+    assert plan.index("from_json") > plan.rindex("Exchange")
