@@ -1,8 +1,12 @@
-"""Command line: run the scheduled cycle, a report, or a streaming job over a folder of tables.
+"""Command line: run a cycle of the published tables, a report, or a streaming job over a folder of tables.
 
-    python -m caisse cycle --tables DIR --checkpoint-dir SHARED_DIR
+    python -m caisse cycle --tables DIR --root PUBLISHED_DIR --checkpoint-dir SHARED_DIR
+    python -m caisse report country_month_slice --tables DIR --root PUBLISHED_DIR
     python -m caisse report monthly_sales --tables DIR --out OUT_DIR
     python -m caisse list
+
+A cycle takes new messages into the tables under ``--root``, which reports on stored aggregates then read.
+Without ``--root`` it rebuilds all tables in a new folder.
 """
 
 from __future__ import annotations
@@ -11,8 +15,9 @@ import argparse
 import inspect
 import sys
 
-from caisse.plans import reports, runs, streams, topic_reports
+from caisse.plans import cycle, reports, runs, streams, topic_reports
 from caisse.session import build_session
+from caisse.sources.tables import messages
 
 MODULES = (reports, topic_reports, runs, streams)
 
@@ -38,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
         if name == "report":
             p.add_argument("job", help="report or job name (see 'list')")
         p.add_argument("--tables", required=True, help="folder holding sale_messages, products, customers, ...")
+        p.add_argument("--root", help="folder of the published tables")
         p.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job outputs")
         p.add_argument("--out", help="write the result here as Parquet instead of printing it")
         p.add_argument("--master", help="Spark master, e.g. local[8]")
@@ -52,7 +58,15 @@ def main(argv: list[str] | None = None) -> int:
     name = "scheduled_run" if args.command == "cycle" else args.job
     if name not in jobs:
         parser.error(f"unknown job {name!r}")
-    result = jobs[name](spark, args.tables)
+    if args.command == "cycle" and args.root:
+        cycle.run_cycle(spark, messages(spark, args.tables), args.root)
+        result = cycle.table_totals(spark, args.root)
+    elif args.root:
+        if "root" not in inspect.signature(jobs[name]).parameters:
+            parser.error(f"{name} reads the topic, not published tables")
+        result = jobs[name](spark, args.tables, root=args.root)
+    else:
+        result = jobs[name](spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from caisse.functions.money import from_cents, sum_cents
 from caisse.operators.clean import WITH_CLEAN_SQL
+from caisse.session import checkpoint_root
 
 
 def approx_monthly_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -43,12 +44,14 @@ def approx_amount_quantiles(clean: DataFrame, quantiles: tuple[float, ...] = (0.
 
 
 def heavy_hitter_customers(clean: DataFrame, share: float = 0.01) -> DataFrame:
-    """Customer ids with at least ``share`` of all clean sales, with their sales count."""
-    total = clean.select(F.count(F.lit(1))).scalar()
-    counts = clean.where(F.col("client_id").isNotNull()).groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("estimated_count")
-    )
-    return counts.where(F.col("estimated_count") >= F.lit(share) * total)
+    """Customer ids with at least ``share`` of all clean sales, with their sales count.
+
+    The total is that of the counts, which are kept so that the sales are read once.
+    """
+    checkpoint_root(clean.sparkSession)
+    counts = clean.groupBy("client_id").agg(F.count(F.lit(1)).alias("estimated_count")).checkpoint()
+    total = counts.select(F.sum("estimated_count")).scalar()
+    return counts.where(F.col("client_id").isNotNull() & (F.col("estimated_count") >= F.lit(share) * total))
 
 
 # Reference SQL (DuckDB) for the exact heavy-hitter counts, over sale_messages.

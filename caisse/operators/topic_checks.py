@@ -136,10 +136,16 @@ def _hour_bucket(col: str) -> Column:
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
-    """Payloads found at two or more distinct (partition, offset) pairs."""
+    """Payloads found at two or more distinct (partition, offset) pairs.
+
+    Hashes tell which payloads may have copies, so that only those few are shuffled and compared.
+    """
     rows = messages.where(F.col("value").isNotNull() & (F.length("value") > 0)).select(
-        "value", "partition", "offset", "timestamp"
+        "value", "partition", "offset", "timestamp", F.xxhash64("value").alias("_hash")
     )
+    place = F.struct("partition", "offset")
+    repeated = rows.groupBy("_hash").agg(F.min(place).alias("_low"), F.max(place).alias("_high")).where("_low <> _high")
+    rows = rows.join(repeated, "_hash", "left_semi")
     # Collapse re-landed rows first (same pair), so each copy is one row.
     copies = rows.groupBy("value", "partition", "offset").agg(
         F.min("timestamp").alias("t_min"), F.max("timestamp").alias("t_max")

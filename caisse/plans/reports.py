@@ -7,15 +7,26 @@ the clean sales from the topic and returns the report as a lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caisse.operators import clean, customers, dedupe, encode, master_data, metrics, presentation, reconcile
 from caisse.operators import baskets, forecast, loyalty, recommend, refunds_channels, sketches, spelling, timeseries
 from caisse.operators.decode import decode_messages as decode_payloads
+from caisse.plans import cycle
+from caisse.session import scratch_dir
 from caisse.sources import tables
 
 
+def _published(spark: SparkSession, folder: str, root: str | None, name: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A published aggregate. Without a ``root`` that holds it, it is first computed from the topic and published in a new one."""
+    published = cycle.open_tables(spark, root or scratch_dir(spark, "published"))
+    if not root:
+        published.publish({name: [published.write(name, aggregate(tables.clean(spark, folder)))[0]]})
+    return published.read(name)
+
+
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.monthly_sales(tables.clean(spark, folder))
 
@@ -76,8 +87,9 @@ def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.customer_value(tables.clean(spark, folder))
 
 
-def category_revenue_from_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.category_revenue_from_monthly(monthly_sales(spark, folder))
+def category_revenue_from_monthly(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Category totals from the published monthly table under ``root``."""
+    return metrics.category_revenue_from_monthly(_published(spark, folder, root, cycle.MONTHLY, metrics.monthly_sales))
 
 
 def ranked_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +100,9 @@ def revenue_since_day(spark: SparkSession, folder: str, day: dt.date = dt.date(2
     return metrics.revenue_since(tables.clean(spark, folder), day)
 
 
-def country_month_slice(spark: SparkSession, folder: str, month: int = 12) -> DataFrame:
-    return metrics.slice_monthly(monthly_sales(spark, folder), month)
+def country_month_slice(spark: SparkSession, folder: str, month: int = 12, root: str | None = None) -> DataFrame:
+    """A month's revenue by country from the published monthly table under ``root``."""
+    return metrics.slice_monthly(_published(spark, folder, root, cycle.MONTHLY, metrics.monthly_sales), month)
 
 
 def hourly_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +153,9 @@ def top5_product_bars(spark: SparkSession, folder: str) -> DataFrame:
     return presentation.top5_product_bars(product_summary(spark, folder), 5, 20, 50)
 
 
-def dashboard_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    return presentation.dashboard_top_products(product_summary(spark, folder), 10)
+def dashboard_top_products(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The best-selling products from the published product table under ``root``."""
+    return presentation.dashboard_top_products(_published(spark, folder, root, cycle.PRODUCTS, metrics.product_summary), 10)
 
 
 def preview_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +227,11 @@ def encode_sales_messages(spark: SparkSession, folder: str) -> DataFrame:
     return encode.encode_sales(tables.clean(spark, folder))
 
 
-def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_revenue(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Groups whose raw revenue differs from the monthly table's; with ``root``, of the tables published there."""
+    if root:
+        published = cycle.open_tables(spark, root)
+        return reconcile.reconcile_revenue(published.read(cycle.BRONZE), published.read(cycle.MONTHLY))
     at = dt.datetime.now(dt.timezone.utc)
     bronze = tables.bronze(spark, folder, at)
     return reconcile.reconcile_revenue(bronze, metrics.monthly_sales(tables.clean(spark, folder, at), at))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caisse.operators import metrics
 from caisse.operators.clean import clean_sales
 from caisse.operators.decode import to_bronze
-from caisse.plans import cycle, incremental, runs, upkeep
+from caisse.plans import cycle, incremental, reports, runs, upkeep
 from caisse.sources import tables
 from caisse.testing import multiset
 from helpers import envelope, sale
@@ -93,3 +93,10 @@ def test_upkeep_archives_old_sales_and_leaves_one_file_each(spark, scratch):
     upkeep.tidy_tables(spark, scratch, dt.date(2025, 1, 1))
     assert cycle.open_tables(spark, scratch).versions == stored.versions
     assert cycle.run_cycle(spark, envelope(spark, [sale(timestamp=t) for t in texts]), scratch) == 0
+
+
+def test_reports_on_published_tables_never_read_the_topic(spark, sf001, scratch):
+    messages = tables.messages(spark, sf001)
+    cycle.rebuild_tables(spark, messages, scratch, DAY[0])
+    for report in (reports.category_revenue_from_monthly, reports.country_month_slice, reports.dashboard_top_products, reports.reconcile_revenue):
+        assert multiset(map(tuple, report(spark, "/no/such/folder", root=scratch).collect())) == multiset(map(tuple, report(spark, sf001).collect()))
