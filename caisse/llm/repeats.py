@@ -4,9 +4,9 @@ Equal strings are found by bucket-pointer refinement, as in building a suffix ar
 
 1. Every 50-byte window belongs to the bucket of its smallest 16-gram, which depends on nothing
    outside the window. Buckets that only one document uses need no more work.
-2. The windows of the other buckets meet in the task of their bucket. There the positions are
-   first sorted by 8 bytes, and then by pairs of bucket numbers, their own and that of a later
-   offset. Each step reuses the numbers of the last, so 8, 16, 32 and 50 bytes take four sorts.
+2. The windows of the other buckets meet in the task of their bucket. There they are sorted into
+   smaller and smaller buckets by the 16-grams at their later offsets. Each step reuses the buckets
+   of the last, and leaves out those that are settled because one document alone uses them.
 """
 
 from __future__ import annotations
@@ -125,13 +125,28 @@ def _send_windows(folder: str, parts: int):
     return run
 
 
-def window_numbers(data: np.ndarray) -> np.ndarray:
-    """A number for the 50 bytes from each position on, equal exactly where all 50 are equal."""
-    numbers = np.unique(_eights(data), return_inverse=True)[1].astype(np.uint64)
-    for later in (8, 16, 18):
-        pairs = numbers[:-later] << np.uint64(32) | numbers[later:]
-        numbers = np.unique(pairs, return_inverse=True)[1].astype(np.uint64)
-    return numbers.astype(np.int64)
+def repeated_windows(data: np.ndarray, at: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which of the 50-byte windows starting ``at`` equal one of a smaller ``owner``; returns their places in ``at``.
+
+    Windows start in the bucket of their first 16-gram. Buckets are refined by the 16-grams at later offsets, each
+    step sorting by the bucket so far and the next gram. A bucket with a single owner is settled and sorted no more.
+    """
+    eights = _eights(data)
+    grams = mix(eights[:-8] + mix(eights[8:]))
+    open_, bucket = np.arange(len(at)), np.zeros(len(at), np.uint64)
+    for later in (0, 16, 32, WINDOW - GRAM):
+        key = grams[at[open_] + later] ^ mix(bucket)
+        order = np.argsort(key)
+        key, open_ = key[order], open_[order]
+        start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+        if not len(start):
+            return open_
+        size, owners = np.diff(np.append(start, len(key))), owner[open_]
+        least = np.minimum.reduceat(owners, start)
+        several = np.repeat(least < np.maximum.reduceat(owners, start), size)
+        open_, least = open_[several], np.repeat(least, size)[several]
+        bucket = np.repeat(np.arange(1, len(start) + 1, dtype=np.uint64), size)[several]
+    return np.sort(open_[owner[open_] > least])
 
 
 def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,11 +160,8 @@ def _compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         size = size.astype(np.int64)
         length = size + WINDOW - 1
         place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        numbers = window_numbers(data)[place + np.repeat(np.cumsum(length) - length, size)]
         owner = np.repeat(ids, size)
-        first = np.full(numbers.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(first, numbers, owner)
-        again = np.flatnonzero(first[numbers] < owner)
+        again = repeated_windows(data, place + np.repeat(np.cumsum(length) - length, size), owner)
         if not len(again):
             continue
         run = np.repeat(np.arange(len(size)), size)[again]

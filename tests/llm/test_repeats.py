@@ -24,6 +24,7 @@ def test_removed_bytes_match_brute_force(spark):
     speech = lambda n: "".join(rng.choice("abcdé 😀\n") for _ in range(n))
     passages = [speech(rng.choice([20, 45, 50, 51, 80, 300])) for _ in range(12)]
     texts = [speech(rng.randrange(90)) + rng.choice(passages) + speech(rng.randrange(60)) + rng.choice(passages)[: rng.randrange(20, 200)] for _ in range(250)]
+    texts += [speech(rng.randrange(60)) + "in a third of all texts " * 4 + speech(rng.randrange(60)) for _ in range(130)]
     texts += [texts[3], texts[3], texts[9][:70], None, "", "short", "short", "a" * 5000, "a" * 49, "a" * 50, "b" + "a" * 3000, "ab" * 700, passages[-1] * 3]
     rng.shuffle(texts)
     rows = [(7 * i - 300, t, i) for i, t in enumerate(texts)]
