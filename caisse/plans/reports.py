@@ -12,11 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from caisse.operators import clean, customers, dedupe, encode, master_data, metrics, presentation, reconcile
-from caisse.operators import baskets, forecast, loyalty, recommend, refunds_channels, sketches, spelling, timeseries
+from caisse.operators import baskets, cube, forecast, history, loyalty, recommend, refund_matching, refunds_channels, sketches, spelling, timeseries
 from caisse.operators.decode import decode_messages as decode_payloads
 from caisse.plans import cycle
 from caisse.session import scratch_dir
 from caisse.sources import tables
+from caisse.sources.sinks import path_exists, write_table
 
 
 def _published(spark: SparkSession, folder: str, root: str | None, name: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -307,3 +308,35 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def quality_history(spark: SparkSession, folder: str) -> DataFrame:
     """Data quality per day of arrival."""
     return clean.quality_history(tables.decoded(spark, folder))
+
+
+def refund_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The sale that each refund takes back, and so the refunds without one."""
+    return refund_matching.match_refunds(decode_payloads(tables.messages(spark, folder), keep_raw=True))
+
+
+def gold_cube(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The sales cube as stored under ``root``, or in a new folder."""
+    path = f"{root or scratch_dir(spark, 'gold')}/cube_ventes"
+    write_table(cube.sales_cube(tables.clean(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.sales_history(tables.clean(spark, folder), tables.read_table(spark, folder, "till_lines"), tables.products(spark, folder))
+
+
+def sales_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Till and topic sales in one table stored under ``root``; loading a source again adds nothing."""
+    path = f"{root or scratch_dir(spark, 'history')}/historique_ventes"
+    rows = _history(spark, folder)
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).select(*history.SOURCE)
+        rows = rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in history.SOURCE], "left_anti")
+    write_table(rows, path, mode="append")
+    return spark.read.parquet(path)
+
+
+def growth_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How units, prices and the range of products changed each category's revenue from one year to the next."""
+    return history.growth_drivers(_history(spark, folder))

@@ -100,3 +100,8 @@ def test_reports_on_published_tables_never_read_the_topic(spark, sf001, scratch)
     cycle.rebuild_tables(spark, messages, scratch, DAY[0])
     for report in (reports.category_revenue_from_monthly, reports.country_month_slice, reports.dashboard_top_products, reports.reconcile_revenue):
         assert multiset(map(tuple, report(spark, "/no/such/folder", root=scratch).collect())) == multiset(map(tuple, report(spark, sf001).collect()))
+
+
+def test_loading_the_sales_history_again_adds_nothing(spark, sf001, scratch):
+    first = reports.sales_history(spark, sf001, scratch).count()
+    assert first and reports.sales_history(spark, sf001, scratch).count() == first
