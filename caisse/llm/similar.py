@@ -5,8 +5,9 @@ exact, and never compares all pairs of a group:
 
 1. Texts with equal sets form one class, and only classes go on.
 2. Linked sets share at least one of their rarest shingles, so only those are listed by shingle.
-3. Members of a list are compared with one of them, chosen anew for each list, which joins most
-   of a family of near copies to one group within a few rounds.
+3. Members of a list are compared with one of them, chosen anew for each list among those that share
+   most with others. This joins most of a family of near copies to one group within a few rounds.
+   Sets that share too few listed shingles to link with any other are left out from then on.
 4. A token-group matrix holds the union of each group's listed shingles. A class is compared with
    the members of another group only if its overlap with that union allows a link.
 """
@@ -147,19 +148,42 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
         100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b").distinct()
 
 
-def _grouped(lists: DataFrame, links: DataFrame | None) -> DataFrame:
-    """The lists with each class's group, without those that now hold one group only."""
+def _fewest(size: Column, low: Column, high: Column, percent: int) -> Column:
+    """How many listed shingles a set of this size shares at least with a linked one of ``low`` to ``high`` shingles.
+
+    The least is needed at one end of that range, or at the farthest size that can link.
+    """
+    low = F.greatest(low, F.ceil(percent * size / 100))
+    high = F.least(high, F.floor(100 * size / percent))
+    return F.when(low <= high, F.least(_needed(size, low, percent), _needed(size, high, percent)) - 1)
+
+
+def _grouped(lists: DataFrame, links: DataFrame | None, percent: int) -> DataFrame:
+    """The lists with each class's group and ``open``, the number of its lists that hold other groups.
+
+    Lists of one group are left out. So are classes from lists where they share too few shingles
+    with others to link with a set of any size in that list, such as strongly changed copies.
+    """
     if links is None:
-        return lists.withColumn("group", F.col("class"))
-    groups = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
-    joined = lists.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
+        joined = lists.withColumn("group", F.col("class"))
+    else:
+        groups = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
+        joined = lists.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     ends = Window.partitionBy("token")
-    return joined.withColumn("_more", F.min("group").over(ends) < F.max("group").over(ends)).where("_more").drop("_more")
+    ends_of = {"_more": F.min("group").over(ends) < F.max("group").over(ends), "_low": F.min("size").over(ends), "_high": F.max("size").over(ends)}
+    shared = joined.withColumns(ends_of).where("_more").withColumn("open", F.count("*").over(Window.partitionBy("class")))
+    able = F.col("open") >= _fewest(F.col("size"), F.col("_low"), F.col("_high"), percent)
+    return shared.where(able).select("token", "class", "size", "group", "open")
 
 
 def _star_pairs(lists: DataFrame, round_: int, percent: int, partners: int = 4) -> DataFrame:
-    """Each class with the ``partners`` that most of its lists have chosen, if they are in other groups and may link."""
-    chosen = lists.groupBy("token").agg(F.min_by(F.struct("class", "size", "group"), F.xxhash64("class", "token", F.lit(round_))).alias("other"))
+    """Each class with the ``partners`` that most of its lists have chosen, if they are in other groups and may link.
+
+    Lists choose members that share many shingles with others: the least changed copies of a
+    family link with most of it.
+    """
+    chance = 1 + F.pmod(F.xxhash64("class", "token", F.lit(round_)), F.lit(1_000)) / 1_000
+    chosen = lists.groupBy("token").agg(F.max_by(F.struct("class", "size", "group"), F.struct(F.col("open") * chance, "class")).alias("other"))
     met = lists.join(chosen, "token").where((F.col("group") != F.col("other.group")) & _can_link(F.col("size"), F.col("other.size"), percent))
     counted = met.groupBy("class", F.col("other.class").alias("other")).count()
     best = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("count"), "other"))
@@ -177,14 +201,11 @@ def _open_groups(lists: DataFrame, percent: int) -> DataFrame:
     matrix = ranked.select("token", F.col("group").alias("other"), F.col("rank").alias("other_rank")).distinct()
     # Members of the smaller group are the queries, so that a large group is opened and never asked about.
     overlap = ranked.join(matrix, "token").where("rank < other_rank").groupBy("class", "size", "other").agg(F.count("*").alias("overlap"))
-    # Within a group's range of sizes the least overlap is needed at one end, or at the farthest size that can link.
     size = F.col("size")
-    low = F.greatest("low", F.ceil(percent * size / 100))
-    high = F.least("high", F.floor(100 * size / percent))
-    needed = F.least(_needed(size, low, percent), _needed(size, high, percent)) - 1
-    opened = overlap.join(spans.withColumnRenamed("group", "other"), "other").where((low <= high) & (F.col("overlap") >= needed))
-    members = lists.select(F.col("group").alias("other"), F.col("class").alias("member"), F.col("size").alias("member_size")).distinct()
-    pairs = opened.select("class", "size", "other").join(members, "other").where(_can_link(size, F.col("member_size"), percent))
+    opened = overlap.join(spans.withColumnRenamed("group", "other"), "other").where(F.col("overlap") >= _fewest(size, F.col("low"), F.col("high"), percent))
+    members = lists.select(F.col("group").alias("other"), F.col("class").alias("member"), F.col("size").alias("member_size"), F.col("open").alias("member_open")).distinct()
+    enough = F.least("overlap", "member_open") >= _needed(size, F.col("member_size"), percent)
+    pairs = opened.select("class", "size", "other", "overlap").join(members, "other").where(_can_link(size, F.col("member_size"), percent) & enough)
     return pairs.select(F.col("class").alias("a"), F.col("member").alias("b"))
 
 
@@ -205,7 +226,7 @@ def link_similar(docs: DataFrame, keep: str = "doc_id", width: int = 5, percent:
 
     links = None
     for round_ in range(rounds + 1):
-        left = stored(_grouped(lists, links), "similar-groups")
+        left = stored(_grouped(lists, links, percent), "similar-groups")
         pairs = _star_pairs(left, round_, percent) if round_ < rounds else _open_groups(left, percent)
         found = stored(_verified(docs, pairs, width, percent), "similar-links")
         links = found if links is None else links.unionByName(found)
