@@ -1,7 +1,8 @@
 """Personal data in texts, found with SQL functions only.
 
 Regular expressions propose spans, validators such as the Luhn and mod-97 checksums confirm
-them, and words shortly before a span raise its score. Spans are never looked for again inside
+them, and words shortly before a span raise its score. Local telephone numbers look like many
+other numbers, so they are proposed only after such a word. Spans are never looked for again inside
 a rejected proposal. No pattern crosses a line, and all of them scan a text once.
 """
 
@@ -18,6 +19,20 @@ from caisse.sources.tables import read_table
 THRESHOLD = 0.5
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 40
+PHONE_WORDS = "phone|call|tel|mobil|fax"
+
+# How many characters the account numbers (IBAN) of each country have.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of each country's own length, so that a capitalised word behind one isn't taken for a part of it."""
+    return "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_LENGTHS.items())
 
 
 def _digits(span: Column) -> Column:
@@ -71,10 +86,10 @@ KINDS = [
          lambda s: F.lit(True), 0.9, "mail|write|contact|schreib|courriel|correo"),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]", is_address, 0.6, "address|host|server|login|adresse|dirección"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", passes_luhn, 0.8, "card|visa|credit|karte|carte|tarjeta"),
-    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda s: F.length(_digits(s)).between(9, 15), 0.6, "phone|call|tel|mobil|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z][0-9]", passes_mod_97, 0.9, "iban|account|konto|compte|cuenta"),
-    Kind("local_phone", r"(?<![0-9+.-])(?<!\+[0-9]{1,3}\x20)\(?[0-9]{2,5}\)?(?:[\x20-][0-9]{2,4}){2,3}(?![0-9.-])", "[0-9][\x20)-]",
-         lambda s: F.length(_digits(s)).between(8, 11), 0.3, "phone|call|tel|mobil|fax"),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda s: F.length(_digits(s)).between(9, 15), 0.6, PHONE_WORDS),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_iban_pattern()})(?![A-Za-z0-9])", "[A-Z][0-9]", passes_mod_97, 0.9, "iban|account|konto|compte|cuenta"),
+    Kind("local_phone", rf"(?<![0-9+.-])(?<!\+[0-9]{{1,3}}\x20)(?=\(?[0-9]{{2}})(?<=(?i:{PHONE_WORDS})(?s:.{{0,{CONTEXT_CHARS}}}))" r"\(?[0-9]{2,5}\)?(?:[\x20-][0-9]{2,4}){2,3}(?![0-9.-])", "[0-9][\x20)-]",
+         lambda s: F.length(_digits(s)).between(8, 11), 0.6, PHONE_WORDS),
 ]
 BASE_KINDS = 4
 

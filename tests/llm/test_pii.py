@@ -48,6 +48,17 @@ def test_checksums_and_context_decide(spark):
     assert masked == {0: "to [iban] now", 1: texts[1], 2: "call [local_phone] today", 3: texts[3], 4: None}
 
 
+def test_words_behind_and_numbers_between(spark):
+    """A capitalised word may follow an account number, and one word announces several telephone numbers."""
+    texts = ["DE89 3704 0044 0532 0130 00 BIC COBADEFF", "GB82WEST12345698765432 OK", "Phone 030 1234 5678 or 040 8765 4321",
+             "Phone " + "and so on " * 9 + "030 1234 5678", "ZZ89 3704 0044 0532 0130 00"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.begin:s.finish] for s in r.spans if s.kind > 3] for r in find_personal_data(docs, ["doc_id"]).collect()}
+    assert found == {0: ["DE89 3704 0044 0532 0130 00"], 1: ["GB82WEST12345698765432"], 2: ["030 1234 5678", "040 8765 4321"], 3: [], 4: []}
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
+    assert masked[0] == "[iban] BIC COBADEFF" and masked[2] == "Phone [local_phone] or [local_phone]"
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_personal_data(docs, ["doc_id"]).count() == 0 and mask_personal_data(docs).count() == 0
