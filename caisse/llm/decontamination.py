@@ -4,6 +4,7 @@ Items are far shorter than documents, so whole-document sketches would hide them
 partitioned by size instead, and each keeps its smallest shingle hashes, as many as its size class
 needs: a text that contains the required share of an item then holds at least one of them.
 Every item found this way is verified by counting all its shingles in the document.
+Items with fewer words than a shingle are looked up as a whole, in windows of their own length.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ class ItemIndex:
     first: np.ndarray
     width: int
     containment: float
+    short_widths: list[int]
 
     def __post_init__(self):
         sizes = np.diff(self.first)
@@ -45,7 +47,13 @@ class ItemIndex:
 
     def search(self, block: Block) -> Iterator[tuple[int, int, float]]:
         """Each text's number, an item's number and the share of the item that the text contains."""
-        hashes, first = block.shingles(self.width)
+        found = {}
+        for width in [self.width, *self.short_widths]:
+            found.update({(text, item): share for text, item, share in self._contained(*block.shingles(width))})
+        for (text, item), share in found.items():
+            yield text, item, share
+
+    def _contained(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, float]]:
         hits = np.flatnonzero(member(hashes, self.sketch))
         if not len(hits):
             return
@@ -69,12 +77,12 @@ def _runs(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarra
         yield int(keys[a]), values[a:b]
 
 
-def item_indexes(benchmark: DataFrame, width: int = 5, containment: float = 0.8, block_items: int = 20_000) -> Iterator[ItemIndex]:
+def item_indexes(benchmark: DataFrame, width: int = 5, containment: float = 0.8, block_items: int = 20_000, shortest: int = 3) -> Iterator[ItemIndex]:
     """Indexes over ``benchmark`` (``item_id``, ``text``), each of at most ``block_items`` items.
 
     Only one block is in memory at a time, so a benchmark of any size can be searched, with one
     pass over the documents for each block. Items without words are never found, and items under
-    ``width`` words only where they are the whole text.
+    ``shortest`` words only where they are the whole text: a word or two stand in many clean texts.
     """
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
     blocks = math.ceil(1.2 * items.count() / block_items) or 1
@@ -83,7 +91,9 @@ def item_indexes(benchmark: DataFrame, width: int = 5, containment: float = 0.8,
         texts = [r["text"].encode() for r in rows]
         data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
         if len(data):
-            yield ItemIndex([r["item_id"] for r in rows], *sorted_sets(*Block(data, offsets).shingles(width)), width, containment)
+            block = Block(data, offsets)
+            short = sorted({n for n in np.diff(block.first).tolist() if shortest <= n < width})
+            yield ItemIndex([r["item_id"] for r in rows], *sorted_sets(*block.shingles(width)), width, containment, short)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: str = "doc_id", width: int = 5, containment: float = 0.8) -> DataFrame:
