@@ -23,3 +23,8 @@ def test_json_is_parsed_once_where_it_is_read(spark, sf001):
     plan = _plan(reports.monthly_sales(spark, sf001))
     assert plan.count("from_json") == 1
     assert plan.index("from_json") > plan.rindex("Exchange")
+
+
+def test_product_pairs_are_counted_where_they_are_formed(spark, sf001):
+    plan = _plan(reports.product_affinity(spark, sf001))
+    assert "product_b" in plan and not [line for line in plan.splitlines() if "Exchange" in line and "product_b" in line]
