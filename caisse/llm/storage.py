@@ -2,16 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from caisse.session import stored
 
-from caisse.session import scratch_dir
-
-
-def stored(frame: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``frame`` once and read it back, so lost executors never cause a recomputation."""
-    path = scratch_dir(frame.sparkSession, name)
-    writer = frame.write.option("compression", "zstd")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["stored"]

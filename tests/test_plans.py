@@ -28,3 +28,8 @@ def test_json_is_parsed_once_where_it_is_read(spark, sf001):
 def test_product_pairs_are_counted_where_they_are_formed(spark, sf001):
     plan = _plan(reports.product_affinity(spark, sf001))
     assert "product_b" in plan and not [line for line in plan.splitlines() if "Exchange" in line and "product_b" in line]
+
+
+def test_recommendations_are_scored_where_a_customers_purchases_are(spark, sf001):
+    plan = _plan(reports.product_recommendations(spark, sf001))
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(client_id" in line and "produit_id" in line]
