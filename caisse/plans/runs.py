@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caisse.operators import metrics
-from caisse.operators.clean import clean_sales, quarantine
+from caisse.operators.clean import clean_sales, keep_rejected_raw, quarantine
 from caisse.operators.decode import decode_messages, stamp_ingestion, to_bronze
 from caisse.plans import cycle, incremental, jobs, upkeep
 from caisse.session import scratch_dir
@@ -160,7 +160,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     messages = tables.messages(spark, folder)
     # Parse once for both outputs. The persisted rows live in Spark's own block
     # storage; a lost block is recomputed from the (deterministic) read.
-    rows = _decoded_with_raw(messages, at).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = keep_rejected_raw(_decoded_with_raw(messages, at)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(quarantine(rows), f"{root}/quarantine")
         write_table(clean_sales(rows.drop("raw_value"), at), f"{root}/ventes_clean")
