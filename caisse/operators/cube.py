@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caisse.functions.eventtime import written_date
 from caisse.functions.money import from_cents, sum_cents
 from caisse.operators.spelling import WITH_CONFORMED_SQL, conform
+from caisse.session import spread
 
 DIMENSIONS = ("categorie", "pays", "segment", "month")
 
@@ -16,13 +17,14 @@ def sales_cube(clean: DataFrame) -> DataFrame:
     """Sales, revenue and distinct customers for all 16 selections of the dimensions.
 
     Sales are first added up per customer at the finest grain. Only these sums are repeated for each selection, and
-    since every customer is a single row in each group, counting rows counts customers exactly.
+    since every customer is a single row in each group, counting rows counts customers exactly. They are dealt by
+    customer before that, so the repeated rows are added up without another shuffle.
     """
     named = ("categorie", "pays", "segment")
     sales = conform(clean.select(*named, "client_id", "timestamp", "montant"), named)
     sales = sales.withColumn("month", F.trunc(written_date("timestamp"), "month"))
     finest = sales.groupBy(*DIMENSIONS, "client_id").agg(F.count("*").alias("_n"), sum_cents("montant").alias("_cents"))
-    chosen = finest.withColumn("_mask", F.explode(F.sequence(F.lit(0), F.lit(15))))
+    chosen = spread(finest, "client_id").withColumn("_mask", F.explode(F.sequence(F.lit(0), F.lit(15))))
     picks = {name: F.col("_mask").bitwiseAND(1 << i) != 0 for i, name in enumerate(DIMENSIONS)}
     shown = chosen.select("_mask", "client_id", "_n", "_cents", *[F.when(pick, F.col(name)).alias(name) for name, pick in picks.items()])
     customers = shown.groupBy("_mask", *DIMENSIONS, "client_id").agg(F.sum("_n").alias("_n"), F.sum("_cents").alias("_cents"))

@@ -16,6 +16,8 @@ from pyspark.sql.types import StringType
 from caisse.operators.clean import WITH_CLEAN_SQL
 
 NAMES = ("produit_nom", "categorie", "pays", "segment")
+# Lists that a business keeps short: their spellings go to every task, so that sales need no shuffle by country.
+SHORT_LISTS = ("categorie", "pays", "segment")
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -45,6 +47,7 @@ def conform(sales: DataFrame, columns: tuple[str, ...] = NAMES) -> DataFrame:
     out = sales
     for column in columns:
         own = spellings.where(F.col("column") == column).select(F.col("text").alias("_text"), F.col("agreed").alias("_agreed"))
+        own = F.broadcast(own) if column in SHORT_LISTS else own
         out = out.join(own, F.col(column) == F.col("_text"), "left").withColumn(column, F.col("_agreed")).drop("_text", "_agreed")
     return out.select(sales.columns)
 

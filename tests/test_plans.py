@@ -1,6 +1,8 @@
 """Physical plans: pruning reaches the scan and no Python runs in the aggregate reports."""
 
+from caisse.operators import cube
 from caisse.plans import reports
+from caisse.sources import tables
 
 
 def _plan(df):
@@ -33,3 +35,8 @@ def test_product_pairs_are_counted_where_they_are_formed(spark, sf001):
 def test_recommendations_are_scored_where_a_customers_purchases_are(spark, sf001):
     plan = _plan(reports.product_recommendations(spark, sf001))
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(client_id" in line and "produit_id" in line]
+
+
+def test_cube_adds_up_repeated_rows_without_a_shuffle(spark, sf001):
+    plan = _plan(cube.sales_cube(tables.clean(spark, sf001)))
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(_mask" in line and "client_id" in line]
