@@ -25,7 +25,7 @@ from caisse.operators import metrics
 from caisse.operators.clean import BRONZE_ROWS_SQL, CLEAN_SALES_COLUMNS_SQL, clean_sales
 from caisse.operators.decode import to_bronze
 from caisse.schemas import BRONZE_FIELDS, BRONZE_SCHEMA, CLEAN_FIELDS, CLEAN_SCHEMA, MONTHLY_SCHEMA, names
-from caisse.session import checkpoint_root, scratch_dir
+from caisse.session import scratch_dir, stored
 from caisse.sources.sinks import remove_own_folder, require_layout, try_read_table, write_counted, write_table
 
 # How the stored tables are partitioned, whether a run replaces or only extends them. A message's
@@ -95,20 +95,19 @@ def upsert_clean(spark: SparkSession, batch: DataFrame, path: str, fmt: str = "p
     changes nothing but its run times.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
-    checkpoint_root(spark)
     # Decoded once, for the list of days, the comparison and the write.
-    incoming = with_message_day(clean_sales(to_bronze(batch, at), at).dropDuplicates(IDENTITY)).checkpoint()
+    incoming = stored(with_message_day(clean_sales(to_bronze(batch, at), at).dropDuplicates(IDENTITY)), "clean-incoming")
     if fmt == "delta":
         _delta_merge(spark, incoming, path)
         return
-    stored = try_read_table(spark, path, fmt)
-    if stored is None or not stored.head(1):
+    existing = try_read_table(spark, path, fmt)
+    if existing is None or not existing.head(1):
         write_table(incoming, path, fmt, "overwrite", CLEAN_LAYOUT)
         return
-    require_layout(stored, path, CLEAN_LAYOUT)
+    require_layout(existing, path, CLEAN_LAYOUT)
     # At most one day per calendar day: a partition filter on the stored table.
     days = [r["jour_message"] for r in incoming.select("jour_message").distinct().collect()]
-    kept = stored.where(F.col("jour_message").isin(days)).join(incoming.select(*IDENTITY), IDENTITY, "left_anti")
+    kept = existing.where(F.col("jour_message").isin(days)).join(incoming.select(*IDENTITY), IDENTITY, "left_anti")
     merged = kept.select(*incoming.columns).unionByName(incoming)
     _replace_partitions(spark, merged, path, fmt, CLEAN_LAYOUT, "clean-merge")
 
@@ -119,7 +118,8 @@ def _replace_partitions(spark: SparkSession, rows: DataFrame, path: str, fmt: st
     write_table(rows, staging, fmt, "overwrite", layout)
     staged = try_read_table(spark, staging, fmt)
     if staged is not None:  # without rows there is no partition to replace
-        write_table(staged.select(*rows.columns), path, fmt, "overwrite", layout, {"partitionOverwriteMode": "dynamic"})
+        # The rows of a partition lie together already.
+        write_table(staged.select(*rows.columns), path, fmt, "overwrite", layout, {"partitionOverwriteMode": "dynamic"}, gather=False)
     remove_own_folder(spark, staging)
 
 

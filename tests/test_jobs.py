@@ -13,6 +13,7 @@ from caisse.operators.decode import to_bronze
 from caisse.plans import incremental, jobs, runs
 from caisse.schemas import BRONZE_SCHEMA, CLEAN_SCHEMA, HOURLY_SCHEMA, MONTHLY_SCHEMA, PRODUCT_SUMMARY_SCHEMA
 from caisse.sources import tables
+from caisse.sources.sinks import write_table
 from helpers import envelope
 
 AT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -129,3 +130,11 @@ def test_revenue_since_prunes_day_partitions(spark, sf001, scratch):
     stored_once = to_bronze(tables.messages(spark, sf001), AT).dropDuplicates(["partition", "offset"])
     expected = revenue_since(clean_sales(stored_once, AT), day)
     assert sorted(map(tuple, df.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_rows_of_a_partitioned_table_are_copied_as_they_lie(spark, scratch):
+    rows = spark.range(100).selectExpr("id", "id % 3 as part")
+    write_table(rows, f"{scratch}/a", partition_by=("part",))
+    copied = spark.read.parquet(f"{scratch}/a")
+    write_table(copied, f"{scratch}/b", partition_by=("part",), gather=False)
+    assert sorted(spark.read.parquet(f"{scratch}/b").collect()) == sorted(copied.collect())
