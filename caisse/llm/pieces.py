@@ -26,7 +26,7 @@ from caisse.sources.tables import read_table
 
 SPACE = 0x2581  # what the models write for a space
 NORMAL, UNKNOWN, BYTE, BYTE_PAIR = 1, 2, 6, 2
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 20  # encoding takes up to 100 times this
 LONG_WORD = 64
 
 

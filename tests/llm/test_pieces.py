@@ -1,11 +1,13 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from caisse.llm import pieces
+from caisse.llm import pieces, words
 
 PARTS = ["Hello", "  ", "   ", " ", "\n", "\t", "é", "😀", "Ａ", "the", "ing", "tion", "日本語", "x" * 70, "aaaa", "\r\n", "0", ".", "--", "é"]
 
@@ -34,6 +36,25 @@ def test_ids_match_the_model_and_decode_to_the_text(spark, model):
     assert pieces.encode_texts(docs.limit(0), model).count() == 0
 
 
+def test_memory_does_not_follow_the_number_of_texts(spark, model, monkeypatch):
+    calls = []
+    monkeypatch.setattr(pieces, "map_texts", lambda _rows, compute, _schema, size: calls.append((compute, size)))
+    pieces.encode_texts(spark.createDataFrame([], "doc_id long, text string"), model)
+    compute, size = calls[0]
+    rng = random.Random(1)
+    vocabulary = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 9))) for _ in range(20_000)]
+    made = [" ".join(rng.choices(vocabulary, k=300)) for _ in range(3_500)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(made))), pa.array(made)], ["_kept", "text"])
+    words._powers.cache_clear()
+    tracemalloc.start()
+    done = 0
+    for row, data, offsets in words.text_blocks(batch, size=size):
+        done += compute(batch.slice(row, len(offsets) - 1), data, offsets).num_rows
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert done == len(made) and peak < 150e6
+
+
 def test_viterbi_finds_the_best_sum(model):
     """Against all segmentations of short words, under made-up scores."""
     rng = random.Random(4)
