@@ -10,6 +10,9 @@ exact, and never compares all pairs of a group:
    Sets that share too few listed shingles to link with any other are left out from then on.
 4. A token-group matrix holds the union of each group's listed shingles. A class is compared with
    the members of another group only if its overlap with that union allows a link.
+5. Members of a large group are told by how they differ from the shingles that most of them have. A
+   class that differs too much to link with the nearest member can only link with those that share
+   some of its differences, so a changed copy that just misses its family is not compared with all of it.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from caisse.sources.tables import read_table
 
 SKETCH_PARTS, PART_BITS = 64, 14
 FILTER_BITS, BUCKET = 26, 32_768
+FEW = 8  # a class is compared with each member of groups up to this size
 
 
 def _classes(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -104,7 +108,7 @@ def _listed(docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> Da
 
 
 def _sets_of(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """(``class``, ``tokens``): the whole shingle sets of the given classes, and of a few others.
+    """(``class``, ``tokens``): the whole shingle sets of the given classes, and of a few others, once each.
 
     A bit table of fixed size tells which texts may be wanted, so that texts need no shuffle.
     """
@@ -115,15 +119,18 @@ def _sets_of(docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
         table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     table = table[1:].ravel()  # buckets are counted from 1
 
+    seen: set[int] = set()  # each task has its own
+
     def collect(_rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch | None:
         sets, first = sorted_sets(*Block(data, offsets).shingles(width))
         classes, sizes = _classes(sets, first), np.diff(first)
         at = (classes.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
         wanted = (table[at >> 3] >> (at & 7) & 1).astype(bool) & (sizes > 0)
+        wanted[wanted] = [c not in seen and not seen.add(c) for c in classes[wanted].tolist()]
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes[wanted])]).astype(np.int32)), pa.array(sets[np.repeat(wanted, sizes)].view(np.int64)))
         return pa.RecordBatch.from_arrays([pa.array(classes[wanted]), lists], ["class", "tokens"])
 
-    return map_texts(docs.select("text"), collect, "class long, tokens array<long>")
+    return map_texts(docs.select("text"), collect, "class long, tokens array<long>").dropDuplicates(["class"])
 
 
 def _can_link(a: Column, b: Column, percent: int) -> Column:
@@ -135,17 +142,18 @@ def _needed(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / (100 + percent) - 1e-6) - F.ceil(percent * F.greatest(a, b) / 100 - 1e-6) + 1
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough."""
-    pairs = stored(pairs, "similar-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class"))
-    sets = stored(_sets_of(docs, wanted, width), "similar-tokens")
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough. Sets are compared where ``b`` is, so ``a`` may be in many pairs."""
     left = sets.select(F.col("class").alias("a"), F.col("tokens").alias("left"))
     right = sets.select(F.col("class").alias("b"), F.col("tokens").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
-    # A class with several copies has its set several times, which only repeats a link.
-    return pairs.join(left, "a").join(right, "b").where(
-        100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b").distinct()
+    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("left") + F.size("right") - both)).select("a", "b")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    pairs = stored(pairs, "similar-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class"))
+    return _similar(pairs, stored(_sets_of(docs, wanted, width), "similar-tokens"), percent)
 
 
 def _fewest(size: Column, low: Column, high: Column, percent: int) -> Column:
@@ -191,24 +199,77 @@ def _star_pairs(lists: DataFrame, round_: int, percent: int, partners: int = 4)
     others = lists.select("token", F.col("class").alias("other"), F.col("size").alias("other_size"))
     shared = lists.join(pairs, "class").join(others, ["token", "other"]).groupBy("class", "other", "size", "other_size").count()
     able = shared.where(F.col("count") >= _needed(F.col("size"), F.col("other_size"), percent))
-    return able.select(F.greatest("class", "other").alias("a"), F.least("class", "other").alias("b")).distinct()
+    return able.select(F.col("other").alias("a"), F.col("class").alias("b"))
 
 
-def _open_groups(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs between groups that may link, found by way of the token-group matrix."""
-    spans = lists.groupBy("group").agg(F.count_distinct("class").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))
+def _open_groups(members: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """Each class with the ``other`` groups that it may link with, found by way of the token-group matrix."""
+    spans = members.groupBy("group").agg(F.count("*").alias("members"), F.min("size").alias("low"), F.max("size").alias("high"))
     ranked = lists.join(spans.select("group", F.struct("members", "group").alias("rank")), "group")
     matrix = ranked.select("token", F.col("group").alias("other"), F.col("rank").alias("other_rank")).distinct()
     # Members of the smaller group are the queries, so that a large group is opened and never asked about.
     overlap = ranked.join(matrix, "token").where("rank < other_rank").groupBy("class", "size", "other").agg(F.count("*").alias("overlap"))
-    size = F.col("size")
-    opened = overlap.join(spans.withColumnRenamed("group", "other"), "other").where(F.col("overlap") >= _fewest(size, F.col("low"), F.col("high"), percent))
-    members = lists.select(F.col("group").alias("other"), F.col("class").alias("member"), F.col("size").alias("member_size"), F.col("open").alias("member_open")).distinct()
-    enough = F.least("overlap", "member_open") >= _needed(size, F.col("member_size"), percent)
-    pairs = opened.select("class", "size", "other", "overlap").join(members, "other").where(_can_link(size, F.col("member_size"), percent) & enough)
+    opened = overlap.join(spans.withColumnRenamed("group", "other"), "other")
+    return opened.where(F.col("overlap") >= _fewest(F.col("size"), F.col("low"), F.col("high"), percent)).select("class", "size", "other", "overlap", "members")
+
+
+def _member_pairs(opened: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Each class with all members of the groups that it may link with."""
+    members = members.select(F.col("group").alias("other"), F.col("class").alias("member"), F.col("size").alias("member_size"), F.col("open").alias("member_open"))
+    enough = F.least("overlap", "member_open") >= _needed(F.col("size"), F.col("member_size"), percent)
+    pairs = opened.join(members, "other").where(_can_link(F.col("size"), F.col("member_size"), percent) & enough)
     return pairs.select(F.col("class").alias("a"), F.col("member").alias("b"))
 
 
+def _changes(asked: DataFrame, inside: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How classes that ask about a group, and its members, differ from the shingles that most members have.
+
+    ``changed`` holds the added shingles before the missing ones, which are less rare. ``far`` is
+    (100 + percent) * (number of changes) - (100 - percent) * (size of the set).
+    """
+    tokens = inside.join(sets, "class").select("other", "members", F.explode("tokens").alias("token"))
+    most = tokens.groupBy("other", "members", "token").count().where(2 * F.col("count") > F.col("members"))
+    common = most.groupBy("other").agg(F.array_sort(F.collect_list("token")).alias("common"))
+    rows = asked.select("class", "other", F.lit(True).alias("asks")).unionByName(inside.select("class", "other", F.lit(False).alias("asks")))
+    joined = rows.join(common, "other", "left").join(sets, "class").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+    changed = joined.withColumn("changed", F.concat(F.array_except("tokens", "common"), F.array_except("common", "tokens")))
+    return changed.select("class", "other", "asks", "changed", ((100 + percent) * F.size("changed") - (100 - percent) * F.size("tokens")).alias("far"))
+
+
+def _changed_alike(changes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a class and a member of a group that it asks about: enough to find a link if it has any there.
+
+    Two sets link if (100 + percent) * (shingles that only one has) <= (100 - percent) * (sum of sizes),
+    which is the same as 2 * (100 + percent) * (changes that they share) >= (sum of both ``far``). If that
+    sum is not above 0 for some member, the class links with the nearest one. Otherwise they share
+    changes, and the first of these has enough others behind it in both.
+    """
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        tokens = rows.select("other", "nearest", F.col("class").alias(name), F.col("far").alias(f"{name}_far"), F.size("changed").alias("all"), F.posexplode("changed").alias("at", "token"))
+        return tokens.withColumn(f"{name}_share", 2 * (100 + percent) * (F.col("all") - F.col("at"))).drop("all", "at")
+
+    nearest = changes.where("not asks").groupBy("other").agg(F.min(F.struct("far", "class")).alias("nearest"))
+    changes = changes.join(nearest, "other")
+    sure = F.col("far") + F.col("nearest.far") <= 0
+    members = listed(changes.where("not asks"), "a").where("a_share > a_far - nearest.far").drop("nearest")
+    asking = listed(changes.where(F.col("asks") & ~sure), "b").drop("nearest")
+    pairs = asking.join(members, ["other", "token"]).where("least(a_share, b_share) >= a_far + b_far").select("a", "b").distinct()
+    return pairs.unionByName(changes.where(F.col("asks") & sure).select(F.col("nearest.class").alias("a"), F.col("class").alias("b")))
+
+
+def _group_links(docs: DataFrame, lists: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between different groups, at least one for each class and group that have any."""
+    members = lists.select("group", "class", "size", "open").distinct()
+    opened = stored(_open_groups(members, lists, percent), "similar-opened")
+    pairs = stored(_member_pairs(opened.where(F.col("members") <= FEW), members, percent), "similar-pairs")
+    asked = opened.where(F.col("members") > FEW)
+    inside = members.select("class", F.col("group").alias("other")).join(asked.select("other", "members").distinct(), "other")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).unionByName(asked.select("class")).unionByName(inside.select("class"))
+    sets = stored(_sets_of(docs, wanted, width), "similar-tokens")
+    changes = stored(_changes(asked, inside, sets, percent), "similar-changes")
+    return _similar(pairs.unionByName(stored(_changed_alike(changes, percent), "similar-alike")), sets, percent)
+
+
 def link_similar(docs: DataFrame, keep: str = "doc_id", width: int = 5, percent: int = 80, rounds: int = 2) -> DataFrame:
     """``keep``, ``n_shingles`` and ``component_id``, the smallest ``keep`` that links lead to, for every row.
 
@@ -227,8 +288,8 @@ def link_similar(docs: DataFrame, keep: str = "doc_id", width: int = 5, percent:
     links = None
     for round_ in range(rounds + 1):
         left = stored(_grouped(lists, links, percent), "similar-groups")
-        pairs = _star_pairs(left, round_, percent) if round_ < rounds else _open_groups(left, percent)
-        found = stored(_verified(docs, pairs, width, percent), "similar-links")
+        found = _verified(docs, _star_pairs(left, round_, percent), width, percent) if round_ < rounds else _group_links(docs, left, width, percent)
+        found = stored(found, "similar-links")
         links = found if links is None else links.unionByName(found)
 
     rows = described.where("part is null")

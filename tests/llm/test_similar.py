@@ -1,6 +1,7 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+from caisse.llm import similar
 from caisse.llm.similar import keep_one_of_each, link_similar
 
 
@@ -62,6 +63,31 @@ def test_components_match_all_pairs(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_copies_that_just_miss_a_large_family(spark, monkeypatch):
+    """They are neither compared with all of it, nor is a text compared once for each of its exact copies."""
+    rng = random.Random(3)
+    speech = lambda n: " ".join(f"w{rng.randrange(4000)}" for _ in range(n))
+    family, twin = speech(150), speech(80)
+    texts = [near_copy(rng, family, rng.randrange(3)) for _ in range(250)] + [near_copy(rng, family, rng.choice([3, 4, 5])) for _ in range(120)]
+    texts += [twin] * 40 + [twin + " end"] * 40
+    rng.shuffle(texts)
+    texts = list(enumerate(texts, 1))
+    written, stored = Counter(), similar.stored
+
+    def counted(frame, name):
+        table = stored(frame, name)
+        written[name] = max(written[name], table.count())
+        return table
+
+    monkeypatch.setattr(similar, "stored", counted)
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_similar(docs).collect()}
+    assert found == brute_force(texts)
+    assert len({c for _, c in found.values()}) > 10
+    assert written["similar-tokens"] <= len({t for _, t in texts})
+    assert max(n for name, n in written.items() if name != "similar-lists" and name != "similar-groups") <= 4 * len(texts)
+
+
 def test_one_of_each_group_stays(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "A b c d e f", None), (3, "other words", None), (None, "a b c d e f", None), (None, None, None), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
