@@ -55,7 +55,7 @@ def run_cycle(spark: SparkSession, batch: DataFrame, root: str, at: dt.datetime
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     tables = open_tables(spark, root)
-    version, added = tables.write(BRONZE, _unseen(tables, to_bronze(batch, at)), order="offset")
+    version, added = tables.write(BRONZE, _unseen(tables, to_bronze(batch, at)), order="offset", in_place=True)
     if not added and tables.versions:
         return 0
     new = _take_in(tables, version, added, at, clean_sales)
@@ -78,7 +78,8 @@ def rebuild_tables(spark: SparkSession, messages: DataFrame, root: str, at: dt.d
 def _take_in(tables: TableSet, bronze: str, added: int, at: dt.datetime, rule: Callable) -> dict[str, str]:
     """Write the new version of each table that a version of new bronze rows leads to, and verify them."""
     new = {BRONZE: bronze}
-    new[CLEAN], cleaned = tables.write(CLEAN, rule(tables.read(BRONZE, [bronze]), at), order="offset")
+    # The files of the bronze rows are of a good size and sorted, so clean sales are stored just as these lie.
+    new[CLEAN], cleaned = tables.write(CLEAN, rule(tables.read(BRONZE, [bronze]), at), in_place=True)
     clean = tables.read(CLEAN, [new[CLEAN]])
 
     groups = counted_customers(clean)
@@ -104,9 +105,12 @@ def counted_customers(clean: DataFrame) -> DataFrame:
 
 
 def _unseen(tables: TableSet, rows: DataFrame) -> DataFrame:
-    """Each message once, without those already stored: only stored rows in the batch's range of offsets are read."""
+    """Each message once, without those already stored: only stored rows in the batch's range of offsets are read.
+
+    Whole rows are shuffled once, by message: repeated and stored ones are then found where they are.
+    """
     ends = rows.agg(F.min("offset"), F.max("offset")).first()
-    rows = rows.dropDuplicates(IDENTITY)
+    rows = rows.repartition(*IDENTITY).dropDuplicates(IDENTITY)
     if ends[0] is None:
         return rows
     stored = tables.read(BRONZE).select(*IDENTITY).unionByName(tables.read(OLD_BRONZE).select(*IDENTITY))

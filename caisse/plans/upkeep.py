@@ -37,20 +37,21 @@ def tidy_tables(spark: SparkSession, root: str, first_live: dt.date) -> DataFram
     new: dict[str, list[str]] = {}
     for live, old, day in ((BRONZE, OLD_BRONZE, F.col("jour")), (CLEAN, OLD_CLEAN, written_date("timestamp"))):
         is_old = F.coalesce(day < F.lit(first_live), F.lit(False))
-        moving = tables.read(live).where(is_old)
-        if len(tables.versions.get(live, [])) < 2 and moving.isEmpty():
+        stored, moving = tables.read(live).agg(F.count("*"), F.count_if(is_old)).first()
+        if len(tables.versions.get(live, [])) < 2 and not moving:
             continue  # as an earlier run left it
+        archived = tables.read(old).count()
         bytes_ = _stored_bytes(tables, live)
-        files = 1 + bytes_ // FILE_BYTES
-        kept, rows = tables.write(live, tables.read(live).where(~is_old), "offset", files)
-        moved, old_rows = tables.write(old, tables.read(old).unionByName(moving), "offset", 1 + (bytes_ + _stored_bytes(tables, old)) // FILE_BYTES)
-        before = tables.read(live).count() + tables.read(old).count()
-        if rows + old_rows != before:
-            raise RuntimeError(f"{live}: {before} rows before and {rows + old_rows} after; nothing was published")
+        moving_bytes = bytes_ * moving // max(stored, 1)
+        kept, rows = _merge(tables, live, tables.read(live).where(~is_old), bytes_ - moving_bytes, (stored - moving) / max(stored, 1))
+        moved, old_rows = _merge(tables, old, tables.read(old).unionByName(tables.read(live).where(is_old)),
+                                 _stored_bytes(tables, old) + moving_bytes, (archived + moving) / max(archived + stored, 1))
+        if rows + old_rows != stored + archived:
+            raise RuntimeError(f"{live}: {stored + archived} rows before and {rows + old_rows} after; nothing was published")
         new |= {live: [kept], old: [moved]}
     for name in (MONTHLY, PRODUCTS, HOURLY, CUSTOMERS, PRODUCT_SUMS):
         if _data_files(tables, name) > 1 + _stored_bytes(tables, name) // FILE_BYTES:
-            version, rows = tables.write(name, tables.read(name), "mois" if name == CUSTOMERS else None, 1 + _stored_bytes(tables, name) // FILE_BYTES)
+            version, rows = _merge(tables, name, tables.read(name), _stored_bytes(tables, name))
             if rows != tables.read(name).count():
                 raise RuntimeError(f"{name}: rows were lost; nothing was published")
             new[name] = [version]
@@ -59,6 +60,16 @@ def tidy_tables(spark: SparkSession, root: str, first_live: dt.date) -> DataFram
     return table_sizes(spark, root)
 
 
+def _merge(tables: TableSet, name: str, rows: DataFrame, bytes_: int, share: float = 1.0) -> tuple[str, int]:
+    """Store rows that take about ``bytes_`` in few files; ``share`` is how many of the rows read for it they are.
+
+    Stored files are sorted, so most of a table is copied file after file, without a shuffle or sort. A small share
+    could lie in a few files next to each other, and so in one task: those rows are dealt anew.
+    """
+    files = 1 + bytes_ // FILE_BYTES
+    return tables.write(name, rows, files=files, in_place=True) if share >= 0.5 else tables.write(name, rows, "offset", files)
+
+
 def _stored_bytes(tables: TableSet, name: str) -> int:
     return sum(_summary(tables, folder).getLength() for folder in tables.folders(name))
 

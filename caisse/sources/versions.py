@@ -39,15 +39,22 @@ class TableSet:
         folders = self.folders(name, versions)
         return self.spark.read.schema(self.schemas[name]).parquet(*folders) if folders else self.spark.createDataFrame([], self.schemas[name])
 
-    def write(self, name: str, rows: DataFrame, order: str | None = None, files: int | None = None) -> tuple[str, int]:
+    def write(self, name: str, rows: DataFrame, order: str | None = None, files: int | None = None,
+              in_place: bool = False) -> tuple[str, int]:
         """Store rows as a new version that nobody sees yet; returns its name and number of rows.
 
         Rows are dealt to as few files as their size needs, or to ``files``. Within files they are sorted by
         ``order``, so that filters on it skip most of a large table.
+
+        ``in_place`` spares the shuffle where rows are already well dealt: each task stores the rows that it has,
+        in their order, and tasks are merged where there are more than ``files``.
         """
         version = uuid.uuid4().hex
         rows = rows.select(*self.schemas[name].names)
-        rows = rows.repartition(files) if files else rows.hint("rebalance")
+        if in_place:
+            rows = rows.coalesce(files) if files else rows
+        else:
+            rows = rows.repartition(files) if files else rows.hint("rebalance")
         return version, write_counted(rows.sortWithinPartitions(order) if order else rows, self.folders(name, [version])[0])
 
     def publish(self, versions: dict[str, list[str]]) -> None:

@@ -95,6 +95,18 @@ def test_upkeep_archives_old_sales_and_leaves_one_file_each(spark, scratch):
     assert cycle.run_cycle(spark, envelope(spark, [sale(timestamp=t) for t in texts]), scratch) == 0
 
 
+def test_an_archive_has_as_many_files_as_its_own_size_needs(spark, scratch, monkeypatch):
+    texts = [(dt.datetime(2025, 1, 1) + dt.timedelta(minutes=977 * k)).isoformat() for k in range(400)]
+    for k in range(2):
+        batch = [sale(timestamp=t, vente_id=n, montant=n * 1.37 + k + 1) for n, t in enumerate(["2024-11-03T10:00:00"] * 5 + texts)]
+        cycle.run_cycle(spark, envelope(spark, batch, start_offset=1000 * k), scratch, DAY[k])
+    tables_ = cycle.open_tables(spark, scratch)
+    monkeypatch.setattr(upkeep, "FILE_BYTES", upkeep._stored_bytes(tables_, cycle.CLEAN) // 4)
+    sizes = {(r.table_name, r.place): (r.row_count, r.file_count) for r in upkeep.tidy_tables(spark, scratch, dt.date(2025, 1, 1)).collect()}
+    assert sizes[cycle.BRONZE, "archive"] == sizes[cycle.CLEAN, "archive"] == (10, 1)
+    assert sizes[cycle.BRONZE, "live"][0] == sizes[cycle.CLEAN, "live"][0] == 800
+
+
 def test_reports_on_published_tables_never_read_the_topic(spark, sf001, scratch):
     messages = tables.messages(spark, sf001)
     cycle.rebuild_tables(spark, messages, scratch, DAY[0])
